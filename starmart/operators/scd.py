@@ -117,20 +117,24 @@ def _replay_frame(extracts: DataFrame, key: str, batch_col: str, stamp_col: str,
 
 
 def _finish(events: DataFrame, key: str, batch_col: str, source_cols, cal: DataFrame,
-            closed: DataFrame | None, end_of_time) -> SnapshotResult:
+            closed: DataFrame | None, end_of_time, with_batches: bool = False) -> SnapshotResult:
     versions = events.filter("_opens")
     w = Window.partitionBy(key).orderBy(batch_col)
     end = ts_literal(end_of_time)
     versions = (versions
                 .withColumn("_next_is_change", F.lead("_is_change").over(w))
                 .withColumn("_next_stamp", F.lead("_valid_from").over(w))
+                .withColumn("_next_batch_row", F.lead(batch_col).over(w))
                 .withColumn("valid_to", F.when(F.col("_next_is_change"), F.col("_next_stamp"))
                             .otherwise(F.coalesce(F.col("_run_close"), end))))
     history = versions.select(
         *source_cols,
         F.coalesce(F.col("_version_id"), hash_key(key, "_valid_from")).alias("version_id"),
         F.col("_valid_from").alias("valid_from"), "valid_to",
-        F.col("_version_updated_at").alias("version_updated_at"))
+        F.col("_version_updated_at").alias("version_updated_at"),
+        *([F.col(batch_col).alias("opened_in_batch"),
+           F.when(F.col("_next_is_change"), F.col("_next_batch_row"))
+           .otherwise(F.col("_run_close")).alias("closed_in_batch")] if with_batches else []))
     if closed is not None:
         history = history.unionByName(closed.select(*history.columns))
     fresh = events.filter(~F.col("_pseudo"))
@@ -155,11 +159,13 @@ def _finish(events: DataFrame, key: str, batch_col: str, source_cols, cal: DataF
 def snapshot_check(extracts: DataFrame, key: str, check_cols, stamp_col: str = "_loaded_at",
                    batch_col: str = "extract_ts", history: DataFrame | None = None,
                    last_batch=None, hard_deletes: str = "invalidate",
-                   end_of_time=END_OF_TIME) -> SnapshotResult:
+                   end_of_time=END_OF_TIME, with_batches: bool = False) -> SnapshotResult:
     """Check strategy: open a version when any tracked column changes.
 
     ``history``/``last_batch`` continue stored history with batches later than
-    ``last_batch``.  ``hard_deletes`` is ``invalidate`` (close versions of keys
+    ``last_batch``.  ``with_batches`` adds ``opened_in_batch`` and
+    ``closed_in_batch`` (the batch that opened or closed each version), from which
+    the history as known at any earlier time can be read off without a replay.  ``hard_deletes`` is ``invalidate`` (close versions of keys
     missing from an accepted batch at that batch's time) or ``ignore``.
     """
     if hard_deletes not in ("invalidate", "ignore"):
@@ -190,7 +196,7 @@ def snapshot_check(extracts: DataFrame, key: str, check_cols, stamp_col: str = "
                                  F.col("_next_batch")))
               .withColumn("_run_close", F.first("_run_end_close", ignorenulls=True).over(
                   w.rowsBetween(Window.currentRow, Window.unboundedFollowing))))
-    return _finish(events, key, batch_col, source_cols, cal, closed, end_of_time)
+    return _finish(events, key, batch_col, source_cols, cal, closed, end_of_time, with_batches)
 
 
 def snapshot_timestamp(extracts: DataFrame, key: str, updated_at: str = "updated_at",

@@ -184,3 +184,154 @@ def layer_row_counts(spark: SparkSession, path: str) -> DataFrame:
         "fct_orders": m.fct_orders, "fct_order_lines": m.fct_order_lines,
         "agg_daily_truck_performance": m.agg_daily_truck_performance}
     return reports.layer_row_counts(raw, published)
+
+
+# -- checks
+def _source_view(spark: SparkSession, path: str):
+    from starmart.plans.checks import SourceView
+    m = _mart(spark, path)
+    return m, SourceView(m.landing, m.headers, m.lines)
+
+
+def check_unique_source_keys(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    return checks.check_unique_source_keys(_source_view(spark, path)[1])
+
+
+def check_not_null_columns(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    return checks.check_not_null_columns(_source_view(spark, path)[1])
+
+
+def check_accepted_values(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    m, src = _source_view(spark, path)
+    return checks.check_accepted_values(src, staging.stg_customers(m.landing.raw_customer),
+                                        staging.stg_trucks(m.landing.raw_truck))
+
+
+def check_relationships(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    return checks.check_relationships(_source_view(spark, path)[1])
+
+
+def check_not_negative(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    m, src = _source_view(spark, path)
+    return checks.check_not_negative(src, m.dim_menu_item)
+
+
+def check_negative_margin_items(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    return checks.check_negative_margin_items(_mart(spark, path).dim_menu_item)
+
+
+def check_line_grain(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    return checks.check_line_grain(_mart(spark, path).lines)
+
+
+def check_no_orphans(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    m = _mart(spark, path)
+    return checks.check_no_orphans(m.headers, m.lines)
+
+
+def check_scd2_no_overlap(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    return checks.check_scd2_no_overlap(_mart(spark, path).dim_customer_history)
+
+
+def check_scd2_one_current(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    m = _mart(spark, path)
+    return checks.check_scd2_one_current(m.dim_customer_history, m.dim_truck_history)
+
+
+def check_line_attribution(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    return checks.check_line_attribution(_mart(spark, path).fct_order_lines)
+
+
+def check_order_count_reconciles(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    m = _mart(spark, path)
+    return checks.check_order_count_reconciles(m.fct_orders, m.headers)
+
+
+def check_revenue_ties(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    m = _mart(spark, path)
+    return checks.check_revenue_ties(m.fct_order_lines, m.fct_orders)
+
+
+def source_freshness(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    from starmart.plans import checks
+    land = Landing.from_path(spark, path)
+    return checks.source_freshness(land, as_of or checks.DEFAULT_FRESHNESS_AS_OF)
+
+
+def source_check_suite(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import checks
+    return checks.source_check_suite(_source_view(spark, path)[1])
+
+
+# -- metrics
+def metrics_totals(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import semantic
+    return semantic.metrics_totals(_mart(spark, path).sales_model)
+
+
+def metrics_by_truck(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import semantic
+    return semantic.metrics_by_truck(_mart(spark, path).sales_model)
+
+
+def metrics_by_category_weekday(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import semantic
+    return semantic.metrics_by_category_weekday(_mart(spark, path).sales_model)
+
+
+def metrics_by_city_tier(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import semantic
+    return semantic.metrics_by_city_tier(_mart(spark, path).sales_model)
+
+
+def metrics_daily_trend(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import semantic
+    return semantic.metrics_daily_trend(_mart(spark, path).sales_model)
+
+
+def metric_query(spark: SparkSession, path: str, metrics=None, by=None) -> DataFrame:
+    """A named-metric request; by default revenue, orders, order value and margin
+    fraction per customer region and order channel."""
+    from starmart.operators.metrics import metric_query as run
+    from starmart.plans import semantic
+    model = _mart(spark, path).sales_model
+    if metrics is None and by is None:
+        return semantic.revenue_by_region_and_channel(model)
+    return run(model, metrics or ["total_revenue"], by or ())
+
+
+# -- incremental facts
+def fct_orders_incremental_refresh(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import backfill
+    out = backfill.orders_after_daily_runs(Landing.from_path(spark, path))
+    return out.select(*backfill.ORDERS_INCREMENTAL_COLUMNS)
+
+
+def fct_order_lines_incremental_refresh(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import backfill
+    return backfill.lines_after_daily_runs(Landing.from_path(spark, path))
+
+
+def merge_integrity(spark: SparkSession, path: str) -> DataFrame:
+    return reports.merge_integrity(fct_order_lines_incremental_refresh(spark, path))
+
+
+def incremental_vs_full_drift(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import backfill, reports as rep
+    land = Landing.from_path(spark, path)
+    inc = backfill.orders_after_daily_runs(land).select(*backfill.ORDERS_INCREMENTAL_COLUMNS)
+    full = SalesMart(land).fct_orders.select(*backfill.ORDERS_INCREMENTAL_COLUMNS)
+    return rep.fact_drift(inc, full, "order_id", "gross_revenue")

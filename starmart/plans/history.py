@@ -14,11 +14,11 @@ CUSTOMER_TRACKED = ("city", "postal_code", "loyalty_tier", "email", "marketing_o
 
 
 def customer_snapshot(raw_customer: DataFrame, history: DataFrame | None = None,
-                      last_batch=None) -> SnapshotResult:
+                      last_batch=None, with_batches: bool = False) -> SnapshotResult:
     """Customer history: versions open on tracked changes and close on deletion."""
     return snapshot_check(raw_customer, "customer_id", CUSTOMER_TRACKED, stamp_col="_loaded_at",
                           batch_col="extract_ts", history=history, last_batch=last_batch,
-                          hard_deletes="invalidate")
+                          hard_deletes="invalidate", with_batches=with_batches)
 
 
 def truck_snapshot(raw_truck: DataFrame, history: DataFrame | None = None,

@@ -108,7 +108,13 @@ class SalesMart:
     @cached_property
     def fct_order_lines(self) -> DataFrame:
         return marts.fct_order_lines(self.headers, self.lines, self.dim_menu_item,
-                                     self.dim_customer_history)
+                                     self.dim_customer_history, self.landing.order_channel_map)
+
+    @cached_property
+    def sales_model(self):
+        from starmart.plans.semantic import sales_model
+        return sales_model(self.fct_order_lines, self.dim_customer, self.dim_truck,
+                           self.dim_menu_item, self.dim_location, self.dim_date)
 
     @cached_property
     def agg_daily_truck_performance(self) -> DataFrame:

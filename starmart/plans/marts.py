@@ -232,7 +232,7 @@ FCT_ORDERS_COLUMNS = [
 
 
 def fct_order_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
-                    customer_history: DataFrame) -> DataFrame:
+                    customer_history: DataFrame, channels: DataFrame | None = None) -> DataFrame:
     """One row per line of a kept order, with the customer's attributes at the sale.
 
     ``customer_history`` is dim_customer_history.  Orphan lines are dropped by the
@@ -241,7 +241,14 @@ def fct_order_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
     """
     orders = kept_orders(headers).select(
         F.col("order_id").alias("_order_id"), "customer_id", "truck_id", "location_id", "order_ts",
-        F.col("_loaded_at").alias("order_loaded_at"))
+        "order_channel_code", F.col("_loaded_at").alias("order_loaded_at"))
+    if channels is not None:
+        ch = F.broadcast(channels.select(F.col("channel_code").alias("_code"),
+                                         F.col("channel_name").alias("order_channel_name")))
+        orders = (orders.join(ch, F.col("order_channel_code") == F.col("_code"), "left")
+                  .drop("_code"))
+    else:
+        orders = orders.withColumn("order_channel_name", F.lit(None).cast("string"))
     joined = (priced_lines(lines, menu)
               .join(orders, F.col("order_id") == F.col("_order_id"), "inner").drop("_order_id"))
     versions = customer_history.select(
@@ -264,7 +271,7 @@ def fct_order_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
         hash_key("location_id").alias("location_key"), hash_key("menu_item_id").alias("menu_item_key"),
         "customer_id", "truck_id", "location_id", "menu_item_id", "order_ts",
         F.to_date("order_ts").alias("order_date"), date_key("order_ts").alias("date_key"),
-        "item_name", "item_category", "is_healthy", "quantity", "unit_price_usd",
+        "order_channel_code", "order_channel_name", "item_name", "item_category", "is_healthy", "quantity", "unit_price_usd",
         "line_gross_revenue", "line_cogs", "line_gross_margin", "customer_history_key",
         "customer_city_at_order", "customer_tier_at_order", "customer_postal_code_at_order",
         "customer_country_at_order", "customer_version_at_order", "customer_has_changed_since",

@@ -6,6 +6,8 @@ grouped aggregates or joins of aggregates, so they scale with the facts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -188,3 +190,24 @@ def layer_row_counts(raw: dict[str, DataFrame], marts: dict[str, DataFrame]) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def fact_drift(incremental: DataFrame, full: DataFrame, key: str, measure: str) -> DataFrame:
+    """Keys present in only one of two versions of a fact, or differing in any column.
+
+    One full outer join on the key; columns compare null-safely.
+    """
+    cols = [c for c in incremental.columns if c != key]
+    i = incremental.select(F.col(key).alias("_ik"), *[F.col(c).alias(f"_i_{c}") for c in cols])
+    f = full.select(F.col(key).alias("_fk"), *[F.col(c).alias(f"_f_{c}") for c in cols])
+    j = i.join(f, F.col("_ik") == F.col("_fk"), "full")
+    same = reduce(lambda a, b: a & b,
+                  [F.col(f"_i_{c}").eqNullSafe(F.col(f"_f_{c}")) for c in cols])
+    in_i, in_f = F.col("_ik").isNotNull(), F.col("_fk").isNotNull()
+    kind = (F.when(in_i & ~in_f, "only_incremental").when(~in_i & in_f, "only_full")
+            .when(~same, "values_differ"))
+    return (j.withColumn("drift_type", kind).filter(F.col("drift_type").isNotNull())
+            .select(F.coalesce("_ik", "_fk").alias(key), "drift_type",
+                    in_i.alias("in_incremental"), in_f.alias("in_full"),
+                    F.col(f"_i_{measure}").alias(f"{measure}_incremental"),
+                    F.col(f"_f_{measure}").alias(f"{measure}_full")))
