@@ -269,3 +269,65 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, ts: str,
     unmatched = facts.filter(~can_match).select(
         "*", *[F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in cols])
     return matched.unionByName(unmatched)
+
+
+class SnapshotStore:
+    """Persisted history that grows one snapshot run at a time.
+
+    History is the one table that cannot be rebuilt from the sources, so every run
+    writes the new history beside the old one and records it in a run log only
+    after the write succeeded; a failed run leaves the previous history current.
+    Batches at or before the last applied one are skipped, so rerunning an applied
+    extract changes nothing.  The run log also holds the per-batch summary.
+
+    ``apply`` is a function ``(extracts, history, last_batch) -> SnapshotResult``.
+    ``root`` must be on storage every executor can reach.
+    """
+
+    def __init__(self, spark, root: str, apply, batch_col: str = "extract_ts"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._apply = apply
+        self.batch_col = batch_col
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/runlog"
+
+    def run_log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.log_path)
+        except Exception:
+            return None
+
+    def current(self):
+        """(history DataFrame or None, last applied batch or None)."""
+        log = self.run_log()
+        if log is None:
+            return None, None
+        last = log.orderBy(F.col("run_seq").desc()).select("history_path", "last_batch").first()
+        if last is None:
+            return None, None
+        return self.spark.read.parquet(last.history_path), last.last_batch
+
+    def apply(self, extracts: DataFrame) -> DataFrame | None:
+        """Apply the batches newer than the last applied one; returns their summary."""
+        import uuid
+        history, last_batch = self.current()
+        new = extracts if last_batch is None else extracts.filter(
+            F.col(self.batch_col) > ts_literal(last_batch))
+        newest = new.agg(F.max(self.batch_col).alias("m")).first().m
+        if newest is None:
+            return None
+        result = self._apply(new, history, last_batch)
+        run_id = uuid.uuid4().hex[:16]
+        path = f"{self.root}/history/{run_id}"
+        result.history.write.mode("errorifexists").parquet(path)
+        log = self.run_log()
+        seq = 1 if log is None else (log.agg(F.max("run_seq")).first()[0] or 0) + 1
+        summary = (result.summary
+                   .withColumn("run_id", F.lit(run_id)).withColumn("run_seq", F.lit(seq))
+                   .withColumn("history_path", F.lit(path))
+                   .withColumn("last_batch", ts_literal(newest)))
+        summary.coalesce(1).write.mode("append").parquet(self.log_path)
+        return self.spark.read.parquet(self.log_path).filter(F.col("run_id") == run_id)

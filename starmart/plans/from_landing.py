@@ -335,3 +335,35 @@ def incremental_vs_full_drift(spark: SparkSession, path: str) -> DataFrame:
     inc = backfill.orders_after_daily_runs(land).select(*backfill.ORDERS_INCREMENTAL_COLUMNS)
     full = SalesMart(land).fct_orders.select(*backfill.ORDERS_INCREMENTAL_COLUMNS)
     return rep.fact_drift(inc, full, "order_id", "gross_revenue")
+
+
+def declared_check_suite(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import declared
+    return declared.declared_check_suite(_mart(spark, path))
+
+
+# -- runs that write
+def load_lookup_tables(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.sources.lookups import load_lookup_tables as load
+    return load(spark, path)[1]
+
+
+def store_check_failures(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
+    from starmart.plans import checks
+    from starmart.session import scratch_path
+    from starmart.sources.sinks import store_failures
+    failures = checks.check_line_attribution(_mart(spark, path).fct_order_lines)
+    return store_failures(failures, location or scratch_path(spark, "audit_line_attribution"))
+
+
+def publish_if_clean(spark: SparkSession, path: str, target_root: str | None = None) -> DataFrame:
+    from starmart.plans.publish import publish_if_clean as gate
+    from starmart.session import scratch_path
+    root = target_root or scratch_path(spark, "published")
+    return gate(_mart(spark, path), root, run_log=f"{root}/check_results")
+
+
+def daily_mart_run(spark: SparkSession, path: str, run_root: str | None = None) -> DataFrame:
+    from starmart.plans.daily import daily_mart_run as run
+    from starmart.session import scratch_path
+    return run(spark, path, run_root or scratch_path(spark, "daily_run"))

@@ -28,11 +28,18 @@ class SalesMart:
 
     ``as_of`` is the run time used for durations and today's flags; ``cutoff``
     (optional) limits order state and customer history to what had landed then,
-    which is how a past daily run saw the sources.
+    which is how a past daily run saw the sources.  Stored history (from a
+    ``SnapshotStore``) can be passed in instead of replaying the extracts.
     """
 
-    def __init__(self, landing: Landing, as_of=marts.DEFAULT_AS_OF, cutoff=None):
+    def __init__(self, landing: Landing, as_of=marts.DEFAULT_AS_OF, cutoff=None,
+                 customer_history: DataFrame | None = None,
+                 truck_history: DataFrame | None = None):
         self.landing = landing
+        if customer_history is not None:
+            self.__dict__["customer_history"] = customer_history
+        if truck_history is not None:
+            self.__dict__["truck_history"] = truck_history
         self.as_of = dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
         self.cutoff = cutoff
 
