@@ -42,14 +42,13 @@ def shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Only when the session names none (a local test) is ``fallback`` set as the
-    checkpoint folder, so lineage cuts and scratch tables always land on storage
-    every executor can reach.
+    context's checkpoint folder, so lineage cuts and scratch tables always land on
+    storage every executor can reach.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
         if fallback is None:
             raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         current = fallback
     return current.rstrip("/")
