@@ -67,12 +67,14 @@ def batch_calendar(rows: DataFrame, key: str, batch_col: str, after=None) -> Dat
             F.col(batch_col), F.lit(0).cast("bigint").alias("source_rows"),
             F.lit(True).alias("accepted"))
         cal = cal.filter(F.col(batch_col) > ts_literal(after)).unionByName(anchor)
-    ordered = Window.partitionBy("accepted").orderBy(batch_col)
-    accepted = (cal.filter("accepted")
-                .withColumn("_prev_batch", F.lag(batch_col).over(ordered))
-                .withColumn("_next_batch", F.lead(batch_col).over(ordered))
-                .select(batch_col, "_prev_batch", "_next_batch"))
-    return cal.join(accepted, batch_col, "left")
+    # Previous and next accepted batch from one window over the small calendar.
+    ordered = Window.orderBy(batch_col)
+    acc = F.when(F.col("accepted"), F.col(batch_col))
+    return (cal
+            .withColumn("_prev_batch", F.last(acc, ignorenulls=True).over(
+                ordered.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_next_batch", F.first(acc, ignorenulls=True).over(
+                ordered.rowsBetween(1, Window.unboundedFollowing))))
 
 
 def _distinct_rows(extracts: DataFrame, key: str) -> DataFrame:

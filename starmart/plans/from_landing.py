@@ -173,7 +173,7 @@ def source_summary(spark: SparkSession, path: str, customer_id=None) -> DataFram
 
 
 def layer_row_counts(spark: SparkSession, path: str) -> DataFrame:
-    m = _mart(spark, path)
+    m = _mart(spark, path).materialize()
     land = m.landing
     raw = {n: land.table(n) for n in ("raw_customer", "raw_truck", "raw_location", "raw_menu_item",
                                       "raw_order_header", "raw_order_line")}
@@ -339,7 +339,7 @@ def incremental_vs_full_drift(spark: SparkSession, path: str) -> DataFrame:
 
 def declared_check_suite(spark: SparkSession, path: str) -> DataFrame:
     from starmart.plans import declared
-    return declared.declared_check_suite(_mart(spark, path))
+    return declared.declared_check_suite(_mart(spark, path).materialize())
 
 
 # -- runs that write
@@ -360,7 +360,7 @@ def publish_if_clean(spark: SparkSession, path: str, target_root: str | None = N
     from starmart.plans.publish import publish_if_clean as gate
     from starmart.session import scratch_path
     root = target_root or scratch_path(spark, "published")
-    return gate(_mart(spark, path), root, run_log=f"{root}/check_results")
+    return gate(_mart(spark, path).materialize(), root, run_log=f"{root}/check_results")
 
 
 def daily_mart_run(spark: SparkSession, path: str, run_root: str | None = None) -> DataFrame:

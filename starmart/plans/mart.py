@@ -106,16 +106,39 @@ class SalesMart:
     def dim_date(self) -> DataFrame:
         return dim_date(self.spark, CALENDAR_START, CALENDAR_DAYS, self.as_of)
 
+    @cached_property
+    def broadcast_menu(self) -> bool:
+        """The menu's size check, done once per mart."""
+        return marts.menu_fits_broadcast(self.dim_menu_item)
+
     # -- facts
     @cached_property
     def fct_orders(self) -> DataFrame:
         return marts.fct_orders(self.headers, self.lines, self.dim_menu_item,
-                                self.landing.order_channel_map)
+                                self.landing.order_channel_map, self.broadcast_menu)
 
     @cached_property
     def fct_order_lines(self) -> DataFrame:
         return marts.fct_order_lines(self.headers, self.lines, self.dim_menu_item,
-                                     self.dim_customer_history, self.landing.order_channel_map)
+                                     self.dim_customer_history, self.landing.order_channel_map,
+                                     self.broadcast_menu)
+
+    def materialize(self, names=("customer_history", "truck_history", "headers", "lines",
+                                 "dim_customer_history", "dim_customer", "dim_truck",
+                                 "dim_truck_history", "dim_location", "dim_menu_item",
+                                 "fct_orders", "fct_order_lines")) -> "SalesMart":
+        """Write the named tables to the session's shared checkpoint folder, in order.
+
+        Later tables are then built from the stored earlier ones, and every job
+        that reads several of them (check suites, row counts) scans stored data
+        instead of re-deriving each layer; a lost executor costs a re-read, not a
+        recomputation of the lineage.
+        """
+        from starmart.session import shared_dir
+        shared_dir(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
 
     @cached_property
     def sales_model(self):

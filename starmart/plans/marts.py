@@ -159,15 +159,25 @@ def kept_orders(headers: DataFrame) -> DataFrame:
             .withColumn("order_currency", clean_upper("order_currency")))
 
 
-def priced_lines(lines: DataFrame, menu: DataFrame) -> DataFrame:
+def menu_fits_broadcast(menu: DataFrame) -> bool:
+    """Whether the menu is within the broadcast bound (counts at most bound + 1 rows)."""
+    return broadcast_if_small(menu) is not menu
+
+
+def priced_lines(lines: DataFrame, menu: DataFrame, broadcast_menu: bool | None = None) -> DataFrame:
     """Lines with revenue at the sale-time price and cost at today's menu cost.
 
     ``menu`` is dim_menu_item.  Revenue and cost are rounded to cents per line;
-    an unknown item or null cost counts 0.
+    an unknown item or null cost counts 0.  ``broadcast_menu`` is the outcome of
+    ``menu_fits_broadcast`` when the caller already knows it.
     """
-    items = broadcast_if_small(menu.select(
+    items = menu.select(
         F.col("menu_item_id").alias("_item_id"), "menu_item_key", "item_name", "item_category",
-        "is_healthy", F.col("current_cost_of_goods_usd").alias("_cost")))
+        "is_healthy", F.col("current_cost_of_goods_usd").alias("_cost"))
+    if broadcast_menu is None:
+        broadcast_menu = menu_fits_broadcast(menu)
+    if broadcast_menu:
+        items = F.broadcast(items)
     qty = F.col("quantity").cast("decimal(10,0)")
     revenue = F.round(qty * F.col("unit_price_usd"), 2).cast("decimal(21,2)")
     cogs = F.round(qty * F.coalesce(F.col("_cost"), F.lit(0).cast("decimal(10,2)")), 2).cast("decimal(21,2)")
@@ -191,10 +201,10 @@ def order_rollup(priced: DataFrame) -> DataFrame:
 
 
 def fct_orders(headers: DataFrame, lines: DataFrame, menu: DataFrame,
-               channels: DataFrame) -> DataFrame:
+               channels: DataFrame, broadcast_menu: bool | None = None) -> DataFrame:
     """One row per non-cancelled current order, from header and line state."""
     orders = kept_orders(headers)
-    roll = order_rollup(priced_lines(lines, menu))
+    roll = order_rollup(priced_lines(lines, menu, broadcast_menu))
     ch = F.broadcast(channels.select(F.col("channel_code").alias("_code"),
                                      F.col("channel_name").alias("order_channel_name"),
                                      F.col("channel_group").alias("order_channel_group"),
@@ -232,7 +242,8 @@ FCT_ORDERS_COLUMNS = [
 
 
 def fct_order_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
-                    customer_history: DataFrame, channels: DataFrame | None = None) -> DataFrame:
+                    customer_history: DataFrame, channels: DataFrame | None = None,
+                    broadcast_menu: bool | None = None) -> DataFrame:
     """One row per line of a kept order, with the customer's attributes at the sale.
 
     ``customer_history`` is dim_customer_history.  Orphan lines are dropped by the
@@ -249,7 +260,7 @@ def fct_order_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
                   .drop("_code"))
     else:
         orders = orders.withColumn("order_channel_name", F.lit(None).cast("string"))
-    joined = (priced_lines(lines, menu)
+    joined = (priced_lines(lines, menu, broadcast_menu)
               .join(orders, F.col("order_id") == F.col("_order_id"), "inner").drop("_order_id"))
     versions = customer_history.select(
         "customer_id", "valid_from", "valid_to", "customer_history_key",

@@ -30,12 +30,22 @@ def _with_current_customer(lines: DataFrame, dim_customer: DataFrame, *cols) ->
 
 
 def attribution_comparison(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Revenue per city as customers are now and as they were at each sale."""
-    current = (_with_current_customer(lines, dim_customer, F.col("city").alias("_city"))
-               .groupBy(F.col("_city").alias("_cs_city"))
-               .agg(_m38(F.sum("line_gross_revenue")).alias("revenue_current_state")))
-    pit = (lines.groupBy(F.col("customer_city_at_order").alias("_pit_city"))
-           .agg(_m38(F.sum("line_gross_revenue")).alias("revenue_point_in_time")))
+    """Revenue per city as customers are now and as they were at each sale.
+
+    One pass over the lines: they are grouped once by (matched today, city today,
+    city at sale); both sides are rolled up from that small result, whose shuffle
+    Spark reuses, so the fact is read and joined once.
+    """
+    dc = dim_customer.select(F.col("customer_key").alias("_ck"), F.col("city").alias("_cur"),
+                             F.lit(True).alias("_matched"))
+    g = (lines.join(dc, F.col("customer_key") == F.col("_ck"), "left")
+         .groupBy(F.coalesce(F.col("_matched"), F.lit(False)).alias("_matched"), "_cur",
+                  F.col("customer_city_at_order").alias("_pit"))
+         .agg(F.sum("line_gross_revenue").alias("_rev")))
+    current = (g.filter("_matched").groupBy(F.col("_cur").alias("_cs_city"))
+               .agg(_m38(F.sum("_rev")).alias("revenue_current_state")))
+    pit = g.groupBy(F.col("_pit").alias("_pit_city")).agg(
+        _m38(F.sum("_rev")).alias("revenue_point_in_time"))
     both = current.join(pit, F.col("_cs_city") == F.col("_pit_city"), "full")
     diff = (F.coalesce(F.col("revenue_point_in_time"), _zero())
             - F.coalesce(F.col("revenue_current_state"), _zero()))
