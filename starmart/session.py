@@ -41,12 +41,17 @@ def apply_mart_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local test) is ``fallback`` set as the
-    context's checkpoint folder, so lineage cuts and scratch tables always land on
-    storage every executor can reach.
+    Only when the session names none is ``fallback`` set as the context's
+    checkpoint folder, so lineage cuts and scratch tables always land on storage
+    every executor can reach.  A session in local mode (one JVM, so its own disk
+    is shared by every task) without either gets a fresh folder of its own; on a
+    cluster the setting is required.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        if fallback is None and spark.sparkContext.master.startswith("local"):
+            import tempfile
+            fallback = tempfile.mkdtemp(prefix="starmart-checkpoints-")
         if fallback is None:
             raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
         spark.sparkContext.setCheckpointDir(fallback)
