@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import clean, clean_upper
 from starmart.operators import quality as q
 from starmart.operators.scd import scd_versions
 from starmart.plans import checks as rc
@@ -206,24 +205,11 @@ def layer_tables(m: SalesMart) -> dict[str, DataFrame]:
     """Every table a declaration names, built from one mart."""
     land = m.landing
     src = rc.SourceView(land, m.headers, m.lines)
-    stg_lines = m.lines.withColumn(
-        "line_gross_revenue",
-        F.round(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price_usd"), 2)
-        .cast("decimal(21,2)"))
-    stg_menu = land.raw_menu_item.select(
-        "menu_item_id", clean("item_name").alias("item_name"),
-        F.col("sale_price_usd").alias("current_sale_price_usd"),
-        F.col("cost_of_goods_usd").alias("current_cost_of_goods_usd"))
-    stg_locations = land.raw_location.select(
-        "location_id", clean("location_name").alias("location_name"),
-        clean_upper("country").alias("country"))
-    cleaned = (staging.stg_order_headers(m.headers)
-               .join(F.broadcast(land.order_channel_map.select(
-                   F.col("channel_code").alias("order_channel_code"), "channel_name")),
-                   "order_channel_code", "left")
-               .withColumn("order_channel_name", F.col("channel_name"))
-               .withColumn("is_cancelled", F.coalesce(F.col("order_status") == "CANCELLED",
-                                                      F.lit(False))))
+    stg_lines = staging.stg_order_lines(m.lines)
+    stg_menu = staging.stg_menu_items(land.raw_menu_item)
+    stg_locations = staging.stg_locations(land.raw_location)
+    cleaned = staging.orders_cleaned(m.headers, land.order_channel_map, land.raw_location,
+                                     land.country_region)
     cust_scd = scd_versions(m.customer_history, "customer_id").withColumnRenamed(
         "version_id", "customer_version_id")
     truck_scd = scd_versions(m.truck_history, "truck_id").withColumnRenamed(

@@ -166,6 +166,26 @@ def restated_lines(spark: SparkSession, path: str) -> DataFrame:
     return reports.restated_lines(_mart(spark, path).fct_order_lines)
 
 
+def truck_performance_report(spark: SparkSession, path: str) -> DataFrame:
+    """Every truck-day of the daily aggregate, by business date and truck name."""
+    return reports.truck_performance_report(_mart(spark, path).agg_daily_truck_performance)
+
+
+def order_arrival(spark: SparkSession, path: str, order_ids=None) -> DataFrame:
+    """When each order happened against when it reached the landing area."""
+    return reports.order_arrival(_mart(spark, path).fct_orders, order_ids)
+
+
+def customer_version_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every customer version in customer and version order."""
+    return reports.version_history(_mart(spark, path).dim_customer_history, "customer_id")
+
+
+def truck_version_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every truck version in truck and version order."""
+    return reports.version_history(_mart(spark, path).dim_truck_history, "truck_id")
+
+
 def source_summary(spark: SparkSession, path: str, customer_id=None) -> DataFrame:
     m = _mart(spark, path)
     return reports.source_summary(m.landing.raw_customer, m.landing.raw_truck, m.headers, m.lines,

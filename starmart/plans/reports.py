@@ -221,3 +221,37 @@ def fact_drift(incremental: DataFrame, full: DataFrame, key: str, measure: str)
                     in_i.alias("in_incremental"), in_f.alias("in_full"),
                     F.col(f"_i_{measure}").alias(f"{measure}_incremental"),
                     F.col(f"_f_{measure}").alias(f"{measure}_full")))
+
+
+def truck_performance_report(agg: DataFrame) -> DataFrame:
+    """The daily truck aggregate as a report: one row per day and truck, by date and name."""
+    return agg.select(
+        "business_date", "truck_name", "truck_status", "primary_location_city", "order_count",
+        "line_count", "units_sold", "distinct_customers", "gross_revenue", "total_discount",
+        "net_revenue", "cogs", "gross_margin").orderBy(
+            F.col("business_date").asc_nulls_last(), F.col("truck_name").asc_nulls_last())
+
+
+def order_arrival(orders: DataFrame, order_ids=None) -> DataFrame:
+    """Business date, arrival date and lag of orders (all, or the given ids)."""
+    if order_ids is not None:
+        orders = orders.filter(F.col("order_id").isin(*list(order_ids)))
+    return orders.select(
+        "order_id", F.col("order_date").alias("business_date"),
+        F.to_date("order_loaded_at").alias("arrived_in_warehouse"), "ingestion_lag_days",
+        "gross_revenue", "truck_id", "customer_id")
+
+
+def order_line_detail(lines: DataFrame, order_ids) -> DataFrame:
+    """The sold lines of the given orders, in line order, with when each line landed."""
+    return (lines.filter(F.col("order_id").isin(*list(order_ids)))
+            .select("order_line_id", "order_id", "item_name", "quantity", "unit_price_usd",
+                    "line_gross_revenue", "line_loaded_at")
+            .orderBy("order_id", "line_number"))
+
+
+def version_history(dim_history: DataFrame, key: str, keys=None) -> DataFrame:
+    """Versions of a history dimension (of all keys, or the given ones) in order."""
+    if keys is not None:
+        dim_history = dim_history.filter(F.col(key).isin(*list(keys)))
+    return dim_history.orderBy(key, "version_number")

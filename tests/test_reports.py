@@ -79,3 +79,46 @@ def test_checks_find_injected_faults(spark, small_dir):
                         q.Check.query("k.unique", q.check_unique(df, "k"), count_col="occurrences")])
     assert [(r.check_name, r.failures, r.status) for r in res.collect()] == [
         ("n.not_negative", 1, "error"), ("k.not_null", 1, "warn"), ("k.unique", 2, "error")]
+
+
+def test_truck_report_arrival_and_version_history(spark, small_dir):
+    m = SalesMart.from_path(spark, small_dir)
+    agg = m.agg_daily_truck_performance
+    rep = fl.truck_performance_report(spark, small_dir).collect()
+    assert len(rep) == agg.count()
+    keys = [(r.business_date, r.truck_name) for r in rep]
+    assert keys == sorted(keys, key=lambda k: (k[0] is None, k[0], k[1] is None, k[1] or ""))
+    arr = fl.order_arrival(spark, small_dir)
+    assert arr.count() == m.fct_orders.count()
+    some = [r.order_id for r in m.fct_orders.select("order_id").limit(3).collect()]
+    one = reports.order_arrival(m.fct_orders, some).collect()
+    assert sorted(r.order_id for r in one) == sorted(some)
+    for r in one:
+        assert r.arrived_in_warehouse is not None
+    detail = reports.order_line_detail(m.fct_order_lines, some[:1]).collect()
+    assert len(detail) == m.fct_order_lines.filter(F.col("order_id") == some[0]).count()
+    hist = fl.customer_version_history(spark, small_dir).collect()
+    pairs = [(r.customer_id, r.version_number) for r in hist]
+    assert pairs == sorted(pairs) and len(hist) == m.dim_customer_history.count()
+    trucks = fl.truck_version_history(spark, small_dir).collect()
+    assert [(r.truck_id, r.version_number) for r in trucks] == sorted(
+        (r.truck_id, r.version_number) for r in trucks)
+
+
+def test_orders_cleaned_keeps_every_order_once(spark, small_dir):
+    from starmart.plans import staging
+    from starmart.sources.tables import Landing
+    land = Landing.from_path(spark, small_dir)
+    headers = staging.order_headers(land.raw_order_header)
+    cleaned = staging.orders_cleaned(headers, land.order_channel_map, land.raw_location,
+                                     land.country_region)
+    assert cleaned.count() == headers.count()
+    assert cleaned.select("order_id").distinct().count() == headers.count()
+    regions = {r.country: r.region for r in land.country_region.collect()}
+    for r in cleaned.filter(F.col("location_country").isNotNull()).select(
+            "location_country", "reporting_region").distinct().collect():
+        assert regions.get(r.location_country) == r.reporting_region
+    lines = staging.stg_order_lines(staging.order_lines(land.raw_order_line))
+    bad = lines.filter(F.col("line_gross_revenue") != F.round(
+        F.col("quantity") * F.col("unit_price_usd"), 2))
+    assert bad.count() == 0
