@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.types import IntegralType
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import END_OF_TIME, START_OF_TIME, ts_literal
@@ -255,22 +256,29 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, ts: str,
                        valid_from: str, valid_to: str, columns) -> DataFrame:
     """Left-join each fact to the version of its key whose window holds ``ts``.
 
-    The key equality stays in the join so Spark plans a keyed (sort-merge or
-    broadcast) join with the window as a residual condition, never a nested loop.
-    Facts with a null key or timestamp cannot match; they bypass the join instead
-    of all hashing to one partition, and adaptive execution splits hot keys.
+    The key equality stays in the join so Spark plans a keyed (sort-merge, or
+    broadcast once adaptive execution has measured the versions) join with the
+    window as a residual condition, never a nested loop.  Facts with a null key
+    (walk-up sales can be a large share) cannot match; instead of all hashing to
+    one partition they join on a per-row hash of their own columns, flagged so
+    it never meets a version.  It is one join over one pass of the facts, and
+    adaptive execution splits hot non-null keys.
     """
     cols = list(columns)
-    v = versions.select(F.col(key).alias("_pit_key"), F.col(valid_from).alias("_pit_from"),
-                        F.col(valid_to).alias("_pit_to"), *cols)
-    can_match = F.col(key).isNotNull() & F.col(ts).isNotNull()
-    matched = (facts.filter(can_match)
-               .join(v, (F.col(key) == F.col("_pit_key")) & (F.col(ts) >= F.col("_pit_from"))
-                     & (F.col(ts) < F.col("_pit_to")), "left")
-               .drop("_pit_key", "_pit_from", "_pit_to"))
-    unmatched = facts.filter(~can_match).select(
-        "*", *[F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in cols])
-    return matched.unionByName(unmatched)
+    # The salt must share the key's type: whole numbers meet as bigint, anything else as text.
+    ktype = "bigint" if isinstance(facts.schema[key].dataType, IntegralType) else "string"
+    v = versions.select(F.lit(False).alias("_pit_vnull"), F.col(key).cast(ktype).alias("_pit_key"),
+                        F.col(valid_from).alias("_pit_from"), F.col(valid_to).alias("_pit_to"),
+                        *cols)
+    no_key = F.col(key).isNull()
+    spread = F.xxhash64(*[F.col(c) for c in facts.columns])
+    f = facts.select("*", no_key.alias("_pit_fnull"),
+                     F.when(no_key, spread.cast(ktype)).otherwise(F.col(key).cast(ktype))
+                     .alias("_pit_fkey"))
+    cond = ((F.col("_pit_fnull") == F.col("_pit_vnull")) & (F.col("_pit_fkey") == F.col("_pit_key"))
+            & (F.col(ts) >= F.col("_pit_from")) & (F.col(ts) < F.col("_pit_to")))
+    return (f.join(v, cond, "left")
+            .drop("_pit_vnull", "_pit_key", "_pit_from", "_pit_to", "_pit_fnull", "_pit_fkey"))
 
 
 class SnapshotStore:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import from_landing as fl
@@ -30,8 +31,9 @@ def test_line_fact_grain_and_revenue_ties(spark, small_dir):
     assert rec.filter(F.col("sum_of_line_revenue").isNotNull() & (F.col("difference") != 0)).count() == 0
 
 
-def test_point_in_time_matches_brute_force(spark, small_dir):
-    m = SalesMart.from_path(spark, small_dir)
+@pytest.mark.parametrize("where", ["small_dir", "odd_dir"])
+def test_point_in_time_matches_brute_force(spark, request, where):
+    m = SalesMart.from_path(spark, request.getfixturevalue(where))
     versions = {}
     for v in m.dim_customer_history.collect():
         versions.setdefault(v.customer_id, []).append(v)
