@@ -126,18 +126,24 @@ class SalesMart:
     def materialize(self, names=("customer_history", "truck_history", "headers", "lines",
                                  "dim_customer_history", "dim_customer", "dim_truck",
                                  "dim_truck_history", "dim_location", "dim_menu_item",
-                                 "fct_orders", "fct_order_lines")) -> "SalesMart":
-        """Write the named tables to the session's shared checkpoint folder, in order.
+                                 "fct_orders", "fct_order_lines"),
+                    root: str | None = None) -> "SalesMart":
+        """Write the named tables once, in order, as Parquet under ``root`` and read them back.
 
-        Later tables are then built from the stored earlier ones, and every job
-        that reads several of them (check suites, row counts) scans stored data
+        ``root`` defaults to a fresh folder under the session's shared checkpoint
+        folder.  Later tables are then built from the stored earlier ones, and every
+        job that reads several of them (check suites, row counts) scans stored data
         instead of re-deriving each layer; a lost executor costs a re-read, not a
-        recomputation of the lineage.
+        recomputation of the lineage.  Each table is computed exactly once (an eager
+        RDD checkpoint would compute it twice), and the stored files give the
+        optimizer real sizes for its join choices.
         """
-        from starmart.session import shared_dir
-        shared_dir(self.spark)
+        from starmart.session import scratch_path
+        root = (root or scratch_path(self.spark, "mart")).rstrip("/")
         for name in names:
-            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+            path = f"{root}/{name}"
+            getattr(self, name).write.mode("errorifexists").parquet(path)
+            self.__dict__[name] = self.spark.read.parquet(path)
         return self
 
     @cached_property
