@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # Largest dimension, in rows, that is shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -18,3 +19,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                              condition=None) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``left_key == right_key`` (and ``condition``).
+
+    A null key matches nothing, but in a shuffled join every null-key row would
+    hash to one partition; a large share of them (walk-up sales) makes that task
+    the whole job.  Null-key rows therefore join on a hash of their own columns,
+    flagged so they never meet a right row.  It stays one keyed join over a single
+    pass of ``left`` (no second branch recomputing its lineage), and adaptive
+    execution still splits hot non-null keys or broadcasts a right side it has
+    measured as small.
+    """
+    ktype = "bigint" if isinstance(left.schema[left_key].dataType, IntegralType) else "string"
+    no_key = F.col(left_key).isNull()
+    spread = F.xxhash64(*[F.col(c) for c in left.columns])
+    lf = left.select("*", no_key.alias("_lj_lnull"),
+                     F.when(no_key, spread.cast(ktype)).otherwise(F.col(left_key).cast(ktype))
+                     .alias("_lj_lkey"))
+    rt = right.select("*", F.lit(False).alias("_lj_rnull"),
+                      F.col(right_key).cast(ktype).alias("_lj_rkey"))
+    cond = (F.col("_lj_lnull") == F.col("_lj_rnull")) & (F.col("_lj_lkey") == F.col("_lj_rkey"))
+    if condition is not None:
+        cond = cond & condition
+    return lf.join(rt, cond, "left").drop("_lj_lnull", "_lj_lkey", "_lj_rnull", "_lj_rkey")

@@ -26,11 +26,11 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql.types import IntegralType
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import END_OF_TIME, START_OF_TIME, ts_literal
 from starmart.functions.keys import hash_key
+from starmart.operators.joins import left_join_spreading_nulls
 
 VERSION_COLS = ("version_id", "valid_from", "valid_to", "version_updated_at")
 
@@ -265,20 +265,11 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, ts: str,
     adaptive execution splits hot non-null keys.
     """
     cols = list(columns)
-    # The salt must share the key's type: whole numbers meet as bigint, anything else as text.
-    ktype = "bigint" if isinstance(facts.schema[key].dataType, IntegralType) else "string"
-    v = versions.select(F.lit(False).alias("_pit_vnull"), F.col(key).cast(ktype).alias("_pit_key"),
-                        F.col(valid_from).alias("_pit_from"), F.col(valid_to).alias("_pit_to"),
-                        *cols)
-    no_key = F.col(key).isNull()
-    spread = F.xxhash64(*[F.col(c) for c in facts.columns])
-    f = facts.select("*", no_key.alias("_pit_fnull"),
-                     F.when(no_key, spread.cast(ktype)).otherwise(F.col(key).cast(ktype))
-                     .alias("_pit_fkey"))
-    cond = ((F.col("_pit_fnull") == F.col("_pit_vnull")) & (F.col("_pit_fkey") == F.col("_pit_key"))
-            & (F.col(ts) >= F.col("_pit_from")) & (F.col(ts) < F.col("_pit_to")))
-    return (f.join(v, cond, "left")
-            .drop("_pit_vnull", "_pit_key", "_pit_from", "_pit_to", "_pit_fnull", "_pit_fkey"))
+    v = versions.select(F.col(key).alias("_pit_key"), F.col(valid_from).alias("_pit_from"),
+                        F.col(valid_to).alias("_pit_to"), *cols)
+    window = (F.col(ts) >= F.col("_pit_from")) & (F.col(ts) < F.col("_pit_to"))
+    return (left_join_spreading_nulls(facts, v, key, "_pit_key", window)
+            .drop("_pit_key", "_pit_from", "_pit_to"))
 
 
 class SnapshotStore:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import END_OF_TIME, START_OF_TIME, clean, clean_upper, ts_literal
 from starmart.operators.incremental import DailySchedule, IncrementalTable
+from starmart.operators.joins import left_join_spreading_nulls
 from starmart.operators.state import latest_state_at
 from starmart.plans import marts
 from starmart.plans.history import customer_snapshot
@@ -154,21 +155,14 @@ def lines_after_daily_runs(landing: Landing, schedule: DailySchedule = DEFAULT_S
                         F.col("_vn").alias("customer_version_at_order")))
     known_to = F.when(F.col("closed_in_batch") <= F.col("_merge_cutoff"), F.col("valid_to")) \
         .otherwise(ts_literal(END_OF_TIME))
-    can_match = F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull()
-    matched = cand.filter(can_match).join(
-        versions, (F.col("customer_id") == F.col("_cid"))
-        & (F.col("opened_in_batch") <= F.col("_merge_cutoff"))
-        & (F.col("order_ts") >= F.col("_vf")) & (F.col("order_ts") < known_to), "left")
-    matched = matched.withColumn(
+    attributed = left_join_spreading_nulls(
+        cand, versions, "customer_id", "_cid",
+        (F.col("opened_in_batch") <= F.col("_merge_cutoff"))
+        & (F.col("order_ts") >= F.col("_vf")) & (F.col("order_ts") < known_to))
+    attributed = attributed.withColumn(
         "customer_has_changed_since",
         F.when(F.col("_cid").isNotNull(), known_to != ts_literal(END_OF_TIME)))
-    unmatched = cand.filter(~can_match).select(
-        "*", F.lit(None).cast("string").alias("customer_city_at_order"),
-        F.lit(None).cast("string").alias("customer_tier_at_order"),
-        F.lit(None).cast("int").alias("customer_version_at_order"),
-        F.lit(None).cast("boolean").alias("customer_has_changed_since"))
-    cols = LINES_INCREMENTAL_COLUMNS
-    return matched.select(*cols).unionByName(unmatched.select(*cols))
+    return attributed.select(*LINES_INCREMENTAL_COLUMNS)
 
 
 def daily_refresh_runs(landing: Landing, table: IncrementalTable, fact: str,
