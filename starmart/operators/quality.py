@@ -42,11 +42,15 @@ def check_accepted_values(df: DataFrame, col, values) -> DataFrame:
 
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field_: str) -> DataFrame:
-    """Non-null child keys with no parent, with the number of child rows holding each."""
+    """Non-null child keys with no parent, with the number of child rows holding each.
+
+    Child rows are counted per key first (combined map-side), so a key held by a
+    large share of the rows reaches the anti-join as one row, not as a hot partition.
+    """
     parents = parent.select(F.col(field_).alias("_parent_key"))
-    return (child.filter(F.col(col).isNotNull())
-            .join(parents, F.col(col) == F.col("_parent_key"), "left_anti")
-            .groupBy(F.col(col).alias("missing_id")).agg(F.count(F.lit(1)).alias("child_rows")))
+    per_key = (child.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("missing_id"))
+               .agg(F.count(F.lit(1)).alias("child_rows")))
+    return per_key.join(parents, F.col("missing_id") == F.col("_parent_key"), "left_anti")
 
 
 def check_not_negative(df: DataFrame, col: str) -> DataFrame:

@@ -24,6 +24,18 @@ def _m38(c):
     return F.col(c).cast("decimal(38,2)") if isinstance(c, str) else c.cast("decimal(38,2)")
 
 
+def _per_customer(lines: DataFrame, *by) -> DataFrame:
+    """Lines and revenue per current customer key and the given sale-time columns.
+
+    Reports that meet ``dim_customer`` aggregate the lines first: partial
+    aggregation combines them map-side, so the join sees about one row per
+    customer and attribute instead of every line, and walk-up lines (which all
+    share one customer key) cannot pile into one join task.
+    """
+    return lines.groupBy("customer_key", *by).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("line_gross_revenue").alias("_rev"))
+
+
 def _with_current_customer(lines: DataFrame, dim_customer: DataFrame, *cols) -> DataFrame:
     dc = dim_customer.select(F.col("customer_key").alias("_ck"), *cols)
     return lines.join(dc, F.col("customer_key") == F.col("_ck"), "inner").drop("_ck")
@@ -32,16 +44,17 @@ def _with_current_customer(lines: DataFrame, dim_customer: DataFrame, *cols) ->
 def attribution_comparison(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Revenue per city as customers are now and as they were at each sale.
 
-    One pass over the lines: they are grouped once by (matched today, city today,
-    city at sale); both sides are rolled up from that small result, whose shuffle
-    Spark reuses, so the fact is read and joined once.
+    The lines are summed per (customer key, city at sale) and only that result
+    meets the customers; it is then grouped once by (matched today, city today,
+    city at sale) and both sides are rolled up from that small result, so the fact
+    is read once and never joined row by row.
     """
     dc = dim_customer.select(F.col("customer_key").alias("_ck"), F.col("city").alias("_cur"),
                              F.lit(True).alias("_matched"))
-    g = (lines.join(dc, F.col("customer_key") == F.col("_ck"), "left")
-         .groupBy(F.coalesce(F.col("_matched"), F.lit(False)).alias("_matched"), "_cur",
-                  F.col("customer_city_at_order").alias("_pit"))
-         .agg(F.sum("line_gross_revenue").alias("_rev")))
+    per = _per_customer(lines, F.col("customer_city_at_order").alias("_pit"))
+    g = (per.join(dc, F.col("customer_key") == F.col("_ck"), "left")
+         .groupBy(F.coalesce(F.col("_matched"), F.lit(False)).alias("_matched"), "_cur", "_pit")
+         .agg(F.sum("_rev").alias("_rev")))
     current = (g.filter("_matched").groupBy(F.col("_cur").alias("_cs_city"))
                .agg(_m38(F.sum("_rev")).alias("revenue_current_state")))
     pit = g.groupBy(F.col("_pit").alias("_pit_city")).agg(
@@ -56,9 +69,10 @@ def attribution_comparison(lines: DataFrame, dim_customer: DataFrame) -> DataFra
 
 def city_attribution_matrix(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Lines and revenue by city today against city at the sale, flagging disagreement."""
-    j = _with_current_customer(lines, dim_customer, F.col("city").alias("city_today"))
-    g = j.groupBy("city_today", F.col("customer_city_at_order").alias("city_at_time_of_sale")).agg(
-        F.count(F.lit(1)).alias("line_count"), _m38(F.sum("line_gross_revenue")).alias("revenue"))
+    per = _per_customer(lines, F.col("customer_city_at_order").alias("city_at_time_of_sale"))
+    j = _with_current_customer(per, dim_customer, F.col("city").alias("city_today"))
+    g = j.groupBy("city_today", "city_at_time_of_sale").agg(
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("line_count"), _m38(F.sum("_rev")).alias("revenue"))
     agree = F.coalesce(F.col("city_today") == F.col("city_at_time_of_sale"), F.lit(False))
     return g.select("city_today", "city_at_time_of_sale",
                     F.when(agree, F.lit("")).otherwise(F.lit(" <-- DISAGREES")).alias("flag"),
@@ -67,20 +81,22 @@ def city_attribution_matrix(lines: DataFrame, dim_customer: DataFrame) -> DataFr
 
 def tier_attribution_matrix(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Lines and revenue by loyalty tier at the sale against tier today."""
-    j = _with_current_customer(lines, dim_customer, F.col("loyalty_tier").alias("tier_today"))
-    return j.groupBy(F.col("customer_tier_at_order").alias("tier_at_time_of_sale"), "tier_today").agg(
-        F.count(F.lit(1)).alias("line_count"), _m38(F.sum("line_gross_revenue")).alias("revenue"))
+    per = _per_customer(lines, F.col("customer_tier_at_order").alias("tier_at_time_of_sale"))
+    j = _with_current_customer(per, dim_customer, F.col("loyalty_tier").alias("tier_today"))
+    return j.groupBy("tier_at_time_of_sale", "tier_today").agg(
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("line_count"), _m38(F.sum("_rev")).alias("revenue"))
 
 
 def changed_customer_impact(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Lines and revenue sold under a superseded customer version, largest first."""
-    j = _with_current_customer(lines.filter(F.col("customer_has_changed_since")), dim_customer,
-                               "full_name", F.col("city").alias("city_now"),
+    per = _per_customer(lines.filter(F.col("customer_has_changed_since")), "customer_id",
+                        F.col("customer_city_at_order").alias("city_then"),
+                        F.col("customer_tier_at_order").alias("tier_then"))
+    j = _with_current_customer(per, dim_customer, "full_name", F.col("city").alias("city_now"),
                                F.col("loyalty_tier").alias("tier_now"))
-    g = j.groupBy("customer_id", "full_name", F.col("customer_city_at_order").alias("city_then"),
-                  "city_now", F.col("customer_tier_at_order").alias("tier_then"), "tier_now").agg(
-        F.count(F.lit(1)).alias("affected_lines"),
-        _m38(F.sum("line_gross_revenue")).alias("affected_revenue"))
+    g = j.groupBy("customer_id", "full_name", "city_then", "city_now", "tier_then", "tier_now").agg(
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("affected_lines"),
+        _m38(F.sum("_rev")).alias("affected_revenue"))
     return g.orderBy(F.col("affected_revenue").desc_nulls_last(), "customer_id")
 
 
