@@ -154,5 +154,6 @@ class SalesMart:
 
     @cached_property
     def agg_daily_truck_performance(self) -> DataFrame:
-        return marts.agg_daily_truck_performance(self.fct_orders, self.fct_order_lines,
-                                                 self.dim_truck, self.dim_date)
+        return marts.agg_daily_truck_performance_from_state(
+            self.headers, self.lines, self.dim_menu_item, self.dim_truck, self.dim_date,
+            self.broadcast_menu)

@@ -310,8 +310,10 @@ def agg_daily_truck_performance(orders: DataFrame, lines: DataFrame, trucks: Dat
                                 calendar: DataFrame) -> DataFrame:
     """Each fact aggregated to (day, truck) first, then the two joined; current trucks.
 
-    Both aggregates are partial-then-final hash aggregates; the join runs on rows
-    that are already one per truck-day, and a null day forms its own group.
+    This is the table's definition over the published facts (used when the facts
+    are already stored).  Both aggregates are partial-then-final hash aggregates;
+    the join runs on rows that are already one per truck-day, and a null day forms
+    its own group.
     """
     o = orders.groupBy("date_key", "truck_key").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("discount_amount").alias("total_discount"),
@@ -321,8 +323,45 @@ def agg_daily_truck_performance(orders: DataFrame, lines: DataFrame, trucks: Dat
         F.count_distinct("customer_id").alias("distinct_customers"),
         F.sum("line_gross_revenue").alias("gross_revenue"), F.sum("line_cogs").alias("cogs"),
         F.sum("line_gross_margin").alias("gross_margin"))
-    both = o.join(ln, F.col("date_key").eqNullSafe(F.col("_dk")) & (F.col("truck_key") == F.col("_tk")),
-                  "inner")
+    both = (o.join(ln, F.col("date_key").eqNullSafe(F.col("_dk")) & (F.col("truck_key") == F.col("_tk")),
+                   "inner").drop("_dk", "_tk"))
+    return _truck_day_table(both, trucks, calendar)
+
+
+def agg_daily_truck_performance_from_state(headers: DataFrame, lines: DataFrame, menu: DataFrame,
+                                           trucks: DataFrame, calendar: DataFrame,
+                                           broadcast_menu: bool | None = None) -> DataFrame:
+    """The same table computed from current order state without building either fact.
+
+    No measure depends on customer attribution, and every line measure is a sum
+    (or a count of customers, which are per order), so lines are rolled up per
+    order, the rollups meet the kept headers, and one aggregate per truck-day
+    gives both sides: no customer history, no line-grain join, one pass over the
+    lines.  A truck-day is kept when it holds a kept order with at least one line,
+    which is exactly when both facts have it; sums skip nulls as the line fact's do.
+    """
+    roll = priced_lines(lines, menu, broadcast_menu).groupBy(F.col("order_id").alias("_oid")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"),
+        F.sum("line_gross_revenue").alias("_rev"), F.sum("line_cogs").alias("_cogs"),
+        F.sum("line_gross_margin").alias("_margin"))
+    orders = kept_orders(headers)
+    discount = F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(10,2)"))
+    net = (F.coalesce(F.col("_rev"), _zero_money()).cast("decimal(38,2)") - discount)
+    both = (orders.join(roll, F.col("order_id") == F.col("_oid"), "left")
+            .groupBy(date_key("order_ts").alias("date_key"), hash_key("truck_id").alias("truck_key"))
+            .agg(F.count(F.lit(1)).alias("order_count"), F.sum(discount).alias("total_discount"),
+                 F.sum(net.cast("decimal(38,2)")).alias("net_revenue"),
+                 F.sum("_lines").alias("line_count"), F.sum("_units").alias("units_sold"),
+                 F.count_distinct(F.when(F.col("_lines") > 0, F.col("customer_id")))
+                 .alias("distinct_customers"),
+                 F.sum("_rev").alias("gross_revenue"), F.sum("_cogs").alias("cogs"),
+                 F.sum("_margin").alias("gross_margin"))
+            .filter(F.col("line_count") > 0))
+    return _truck_day_table(both, trucks, calendar)
+
+
+def _truck_day_table(both: DataFrame, trucks: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Truck-day measures with calendar parts, the current truck and per-order averages."""
     cal = F.broadcast(calendar.select(F.col("date_key").alias("_cal_key"),
                                       F.col("date_day").alias("business_date"), "year_month",
                                       "day_of_week_name", "is_weekend"))

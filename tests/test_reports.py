@@ -124,3 +124,16 @@ def test_orders_cleaned_keeps_every_order_once(spark, small_dir):
     bad = lines.filter(F.col("line_gross_revenue") != F.round(
         F.col("quantity") * F.col("unit_price_usd"), 2))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("where", ["small_dir", "odd_dir"])
+def test_truck_day_table_from_state_equals_fact_definition(spark, request, where):
+    from starmart.plans import marts
+    m = SalesMart.from_path(spark, request.getfixturevalue(where))
+    by_facts = marts.agg_daily_truck_performance(m.fct_orders, m.fct_order_lines, m.dim_truck,
+                                                 m.dim_date)
+    by_state = m.agg_daily_truck_performance
+    assert [(f.name, f.dataType) for f in by_state.schema] == [
+        (f.name, f.dataType) for f in by_facts.schema]
+    assert by_state.exceptAll(by_facts).count() == 0
+    assert by_facts.exceptAll(by_state).count() == 0
