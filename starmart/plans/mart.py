@@ -123,6 +123,12 @@ class SalesMart:
                                      self.dim_customer_history, self.landing.order_channel_map,
                                      self.broadcast_menu)
 
+    @cached_property
+    def sold_lines(self) -> DataFrame:
+        """The line fact without sale-time attribution (what today's metrics read)."""
+        return marts.sold_lines(self.headers, self.lines, self.dim_menu_item,
+                                self.landing.order_channel_map, self.broadcast_menu)
+
     def materialize(self, names=("customer_history", "truck_history", "headers", "lines",
                                  "dim_customer_history", "dim_customer", "dim_truck",
                                  "dim_truck_history", "dim_location", "dim_menu_item",
@@ -149,7 +155,7 @@ class SalesMart:
     @cached_property
     def sales_model(self):
         from starmart.plans.semantic import sales_model
-        return sales_model(self.fct_order_lines, self.dim_customer, self.dim_truck,
+        return sales_model(self.sold_lines, self.dim_customer, self.dim_truck,
                            self.dim_menu_item, self.dim_location, self.dim_date)
 
     @cached_property

@@ -241,14 +241,19 @@ FCT_ORDERS_COLUMNS = [
     "order_loaded_at", "lines_last_loaded_at", "effective_loaded_at", "ingestion_lag_days"]
 
 
-def fct_order_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
-                    customer_history: DataFrame, channels: DataFrame | None = None,
-                    broadcast_menu: bool | None = None) -> DataFrame:
-    """One row per line of a kept order, with the customer's attributes at the sale.
+LINE_ATTRIBUTION_COLUMNS = [
+    "customer_history_key", "customer_city_at_order", "customer_tier_at_order",
+    "customer_postal_code_at_order", "customer_country_at_order", "customer_version_at_order",
+    "customer_has_changed_since"]
 
-    ``customer_history`` is dim_customer_history.  Orphan lines are dropped by the
-    inner join to the kept headers; attribution is a point-in-time left join on
-    the published windows.  The result carries every current-state key.
+
+def sold_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
+               channels: DataFrame | None = None, broadcast_menu: bool | None = None) -> DataFrame:
+    """One row per line of a kept order with prices, costs, header fields and every
+    current-state key: the line fact without sale-time customer attribution.
+
+    Orphan lines are dropped by the inner join to the kept headers.  Metrics over
+    today's dimensions read this directly, so they never pay for the history.
     """
     orders = kept_orders(headers).select(
         F.col("order_id").alias("_order_id"), "customer_id", "truck_id", "location_id", "order_ts",
@@ -262,34 +267,44 @@ def fct_order_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
         orders = orders.withColumn("order_channel_name", F.lit(None).cast("string"))
     joined = (priced_lines(lines, menu, broadcast_menu)
               .join(orders, F.col("order_id") == F.col("_order_id"), "inner").drop("_order_id"))
-    versions = customer_history.select(
-        "customer_id", "valid_from", "valid_to", "customer_history_key",
-        F.col("city").alias("customer_city_at_order"),
-        F.col("loyalty_tier").alias("customer_tier_at_order"),
-        F.col("postal_code").alias("customer_postal_code_at_order"),
-        F.col("country").alias("customer_country_at_order"),
-        F.col("version_number").alias("customer_version_at_order"),
-        (~F.col("is_current")).alias("customer_has_changed_since"))
-    attributed = point_in_time_join(
-        joined, versions, "customer_id", "order_ts", "valid_from", "valid_to",
-        ["customer_history_key", "customer_city_at_order", "customer_tier_at_order",
-         "customer_postal_code_at_order", "customer_country_at_order",
-         "customer_version_at_order", "customer_has_changed_since"])
-    return attributed.select(
+    return joined.select(
         hash_key("order_line_id").alias("order_line_key"), hash_key("order_id").alias("order_key"),
         "order_line_id", "order_id", "line_number",
         hash_key("customer_id").alias("customer_key"), hash_key("truck_id").alias("truck_key"),
         hash_key("location_id").alias("location_key"), hash_key("menu_item_id").alias("menu_item_key"),
         "customer_id", "truck_id", "location_id", "menu_item_id", "order_ts",
         F.to_date("order_ts").alias("order_date"), date_key("order_ts").alias("date_key"),
-        "order_channel_code", "order_channel_name", "item_name", "item_category", "is_healthy", "quantity", "unit_price_usd",
-        "line_gross_revenue", "line_cogs", "line_gross_margin", "customer_history_key",
-        "customer_city_at_order", "customer_tier_at_order", "customer_postal_code_at_order",
-        "customer_country_at_order", "customer_version_at_order", "customer_has_changed_since",
+        "order_channel_code", "order_channel_name", "item_name", "item_category", "is_healthy",
+        "quantity", "unit_price_usd", "line_gross_revenue", "line_cogs", "line_gross_margin",
         F.col("_loaded_at").alias("line_loaded_at"), "order_loaded_at",
         F.greatest(F.col("_loaded_at"), F.col("order_loaded_at")).alias("effective_loaded_at"))
 
 
+def fct_order_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
+                    customer_history: DataFrame, channels: DataFrame | None = None,
+                    broadcast_menu: bool | None = None) -> DataFrame:
+    """One row per line of a kept order, with the customer's attributes at the sale.
+
+    ``customer_history`` is dim_customer_history.  The sold lines meet the
+    published windows in a point-in-time left join; the result carries every
+    current-state key.
+    """
+    sold = sold_lines(headers, lines, menu, channels, broadcast_menu)
+    versions = customer_history.select(
+        "customer_id", "valid_from", "valid_to", "customer_history_key",
+        F.col("city").alias("customer_city_at_order"),
+        F.col("loyalty_tier").alias("customer_tier_at_order"),
+        F.col("postal_code").alias("customer_postal_code_at_order"),
+        F.col("country").alias("customer_country_at_order"),
+        F.col("version_number").alias("customer_version_at_order"),
+        (~F.col("is_current")).alias("customer_has_changed_since"))
+    attributed = point_in_time_join(sold, versions, "customer_id", "order_ts", "valid_from",
+                                    "valid_to", LINE_ATTRIBUTION_COLUMNS)
+    cols = sold.columns
+    at = cols.index("line_loaded_at")
+    return attributed.select(*cols[:at], *LINE_ATTRIBUTION_COLUMNS, *cols[at:])
+
+
 FCT_ORDER_LINES_COLUMNS = [
     "order_line_key", "order_line_id", "order_id", "line_number", "customer_id", "truck_id",
     "menu_item_id", "order_ts", "order_date", "date_key", "item_name", "item_category", "quantity",
