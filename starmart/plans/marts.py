@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import (END_OF_TIME, clean, clean_lower, clean_upper, date_boundaries,
+from starmart.functions import (clean, clean_lower, clean_upper, date_boundaries,
                                 date_key, full_name, hash_key, ts_literal)
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.scd import point_in_time_join, scd_versions
