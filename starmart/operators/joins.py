@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-# Largest dimension, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest dimension, in rows, that is shipped whole to every executor: at the
+# ~100 bytes a row of the slim menu and location projections, about 50 MB.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
