@@ -120,6 +120,12 @@ SELECT order_date, count(*) AS orders, sum(gross_revenue) AS gross_revenue,
        sum(net_revenue) AS net_revenue, max(ingestion_lag_days) AS max_ingestion_lag_days
 FROM fo GROUP BY order_date"""
 
+# When each kept order happened against when its current header landed.
+ORDER_ARRIVAL_SQL = f"""WITH {ORDER_FACT_CTE}
+SELECT order_id, order_date AS business_date, CAST(order_loaded_at AS DATE) AS arrived_in_warehouse,
+       ingestion_lag_days, gross_revenue, truck_id, customer_id
+FROM fo"""
+
 LATE_REVENUE_SQL = f"""WITH {ORDER_FACT_CTE}
 SELECT order_date, count(*) AS orders, sum(gross_revenue) AS gross_revenue,
        coalesce(sum(CASE WHEN ingestion_lag_days > 1 THEN gross_revenue END), 0) AS revenue_arriving_late,
@@ -273,6 +279,7 @@ def statements() -> dict[str, str]:
         "dim_menu_item": DIM_MENU_ITEM_SQL,
         "fct_orders_build": FCT_ORDERS_BUILD_SQL,
         "revenue_by_date": REVENUE_BY_DATE_SQL,
+        "order_arrival": ORDER_ARRIVAL_SQL,
         "late_revenue": LATE_REVENUE_SQL,
         "ingestion_lag_distribution": INGESTION_LAG_DISTRIBUTION_SQL,
         "load_profile": LOAD_PROFILE_SQL,
