@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator, Mapping
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -14,38 +16,87 @@ from starmart.llm.storage import source_key, stored
 
 WINDOW = 4096
 END_ID = 2
-# Distinct words whose ids a Python worker remembers (about 150 MB at most).
+# Distinct words whose ids a Python worker remembers (about 250 MB at most).
 REMEMBERED_WORDS = 1_000_000
 _tokenizers: dict = {}
 
 
+class Spelling(dict):
+    """Each letter as the tokenizer's model reads it; None where it is not a letter of its own."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: str) -> str | None:
+        normal = self.tokenizer.normalizer.normalize_str(letter)
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        self[letter] = pieces[0][0] if len(pieces) == 1 else None
+        return self[letter]
+
+
 class WordTokenizer:
     """Token ids of texts, for tokenizers whose tokens never span white space.
 
     Each distinct word goes through the tokenizer once and is remembered, since
-    running text repeats most of its words.
+    running text repeats most of its words.  Where the tokenizer lower-cases and parts
+    letters from punctuation, words of letters go straight to its model, and a
+    closing mark is looked up on its own.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         # Two bytes hold an id unless the vocabulary is larger.
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code, self.width = ("H", 2) if self.tokenizer.get_vocab_size() <= 1 << 16 else ("I", 4)
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.plain = (normal is not None and split is not None and normal.normalize_str("Ab") == "ab"
+                      and [p for p, _ in split.pre_tokenize_str("ab.")] == ["ab", "."])
+        self.spelling = Spelling(self.tokenizer)
+        self.marks = {m: self.packed(self.tokenizer.encode(m, add_special_tokens=False).ids) for m in ("", ".", ",")}
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def packed(self, ids: list[int]) -> bytes:
+        return array(self.code, ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+            self.pieces.clear()
         # Other white space stays inside a word, where the tokenizer treats it as ever.
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list({w for words in split for w in words})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
+        known = self.known
+        rest = []
+        for word in {w for words in split for w in words if w not in known}:
+            ids = self.letters(word) if self.plain else None
+            if ids is None:
+                rest.append(word)
+            else:
+                known[word] = ids
+        for at in range(0, len(rest), 10_000):
+            part = rest[at:at + 10_000]
             for word, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(got.ids, self.dtype).tobytes()
-        look_up = self.known.__getitem__
-        return [b"".join(map(look_up, words)) for words in split]
+                known[word] = self.packed(got.ids)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    def letters(self, word: str) -> bytes | None:
+        """Ids of a word of letters, with or without a closing mark; None for other words."""
+        mark = word[-1:] if word[-1:] in self.marks else ""
+        body = word[:-1] if mark else word
+        if not body.isalpha() or not (body.isascii() or is_normalized("NFC", body)):
+            return None
+        if body.isascii():
+            spelled = body.lower()
+        else:
+            parts = [self.spelling[c] for c in body]
+            if None in parts:
+                return None
+            spelled = "".join(parts)
+        ids = self.pieces.get(spelled)
+        if ids is None:
+            ids = self.pieces[spelled] = self.packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
+        return ids + self.marks[mark]
 
     @classmethod
     def of(cls, path: str) -> "WordTokenizer":
@@ -64,12 +115,12 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Dat
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer.of(tokenizer_file)
-        end = np.array([end_id], tokenizer.dtype).tobytes()
+        end = tokenizer.packed([end_id])
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 ids = [x + end for x in tokenizer.encode(part.column("text").to_pylist())]
-                counts = [len(x) // tokenizer.dtype.itemsize for x in ids]
+                counts = [len(x) // tokenizer.width for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("queue"), pa.array(counts, pa.int64()),
                      pa.array(ids, pa.binary())], ["doc_id", "queue", "n_tokens", "ids"])
@@ -137,7 +188,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int
                 yield _pieces(batch.slice(at, 512), window)
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return (tokens.join(positions, "row").select("doc_id", "n_tokens", "ids", "position")
+    return (tokens.join(positions.hint("merge"), "row").select("doc_id", "n_tokens", "ids", "position")
             .mapInArrow(cut, f"doc_id {kind}, start long, length long, doc_tokens long, "
                              "sequence_id long, offset long, token_ids binary"))
 

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import mixing, packing, simhash
+from starmart.llm import (language, mixing, packing, paragraphs, pii, quality_classifier, quality_rules, simhash,
+                          toxicity, vectors)
+from starmart.llm.samples import held_out
 from starmart.llm.storage import source_key
 
 
 
+# Whoever holds the key can tell which surrogate stands for a known value: set your own.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "surrogates")
+
+
 def _read(spark: SparkSession, base_path: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{base_path}/{table}.parquet")
 
@@ -39,3 +45,63 @@ def simhash_groups(spark: SparkSession, base_path: str) -> DataFrame:
     return simhash.near_duplicates(docs).select(
         F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"))
+
+
+def judge_documents(spark: SparkSession, base_path: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    docs = _read(spark, base_path, "documents")
+    trees = quality_rules.learn_rules(docs, _labels(spark, base_path, "quality"))
+    return (quality_rules.judge(docs.select(F.col("doc_id").alias("key"), "text"), trees)
+            .withColumnRenamed("key", "doc_id"))
+
+
+def replace_personal_data(spark: SparkSession, base_path: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced."""
+    docs = _read(spark, base_path, "documents").select("doc_id", "text")
+    return pii.replace_entities(docs, SURROGATE_KEY).select("doc.*", "n_entities")
+
+
+def _labels(spark: SparkSession, base_path: str, column: str) -> DataFrame:
+    return _read(spark, base_path, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def score_document_quality(spark: SparkSession, base_path: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents is kept from learning."""
+    docs, out = _read(spark, base_path, "documents"), held_out(F.col("doc_id"), 5, 0)
+    model = quality_classifier.learn_quality(docs, _labels(spark, base_path, "quality").where(~out))
+    return _scored(quality_classifier.score_quality(_texts(docs), model), out)
+
+
+def score_document_toxicity(spark: SparkSession, base_path: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the documents is kept from learning."""
+    docs, out = _read(spark, base_path, "documents"), held_out(F.col("doc_id"), 4, 2)
+    model = toxicity.learn_toxicity(docs, _labels(spark, base_path, "toxic").where(~out))
+    return _scored(toxicity.score_toxicity(_texts(docs), model), out)
+
+
+def identify_languages(spark: SparkSession, base_path: str) -> DataFrame:
+    """Language of every document; a third of the documents is kept from learning."""
+    docs, out = _read(spark, base_path, "documents"), held_out(F.col("doc_id"), 3, 1)
+    found = language.identify(_texts(docs), language.learn_languages(docs.where(~out)))
+    return found.withColumnRenamed("key", "doc_id").select("doc_id", out.alias("held_out"), "lang_pred", "score")
+
+
+def find_repeated_passages(spark: SparkSession, base_path: str) -> DataFrame:
+    """Every occurrence of a passage of fifty words or more that documents repeat."""
+    return (paragraphs.repeated_passages(_texts(_read(spark, base_path, "documents")))
+            .withColumnRenamed("key", "doc_id"))
+
+
+def group_vectors(spark: SparkSession, base_path: str) -> DataFrame:
+    """Near-duplicate links and group of every embedding."""
+    found = vectors.near_vectors(_read(spark, base_path, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").alias("key"), "text")
+
+
+def _scored(scores: DataFrame, out: Column) -> DataFrame:
+    return scores.withColumnRenamed("key", "doc_id").select(
+        "doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -6,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from starmart.llm.packing import pack
+from starmart.llm.packing import WordTokenizer, pack
 
 COLUMNS = "doc_id long, text string, source string, length string"
 
@@ -42,6 +43,17 @@ def test_pieces_rebuild_every_document(spark, tokenizer_file):
         at += length
 
 
+def test_remembered_words_give_the_ids_of_the_whole_text(tokenizer_file):
+    tokenizer, words = Tokenizer.from_file(tokenizer_file), WordTokenizer(tokenizer_file)
+    letters = ["a", "B", "é", "É", "e\u0301", "ß", "İ", "Σ", "ς", "ñ", "ᄀ", "ᅡ", "ガ", "中", "ｱ", "ª", "1", "٣", ".", ",",
+               "'s", "'", " ", "\n", "\u2028", "\xa0", "\u0345", "ǅ", "<|endoftext|>", "\x85", "�", "🙂", "Å"]
+    rng = random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choices(letters, k=rng.randint(0, 12)))
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode([text])[0], "<u2").tolist() == want, ascii(text)
+
+
 def test_windows_follow_the_targets(spark, tokenizer_file):
     rows = [(i, "the cat sat on a mat " * (1 + i % 4), "ab"[i % 2], None) for i in range(600)]
     pieces = pack(spark.createDataFrame(rows, COLUMNS), tokenizer_file, window=256, targets={"a": 3, "b": 1}).collect()
