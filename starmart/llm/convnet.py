@@ -32,14 +32,18 @@ class ConvNet:
         """What each id adds to the filters at each place, so that filtering is a sum of lookups."""
         return [np.einsum("vd,jdf->jvf", self.vectors, k, optimize=True) for k in self.kernels]
 
+    def ends(self, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where each sequence's filtering stops, short of places that reach into the next one."""
+        return np.append(starts[1:], len(stream)) - self.gap + 1
+
     def pooled(self, stream: np.ndarray, starts: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
         """The largest response of every filter in every sequence, at least 0."""
-        out = []
+        out, bounds = [], np.column_stack((starts, self.ends(stream, starts))).ravel()
         for width, table in zip(self.widths, tables):
             total = table[0][stream]
             for j in range(1, width):
                 total[:-j] += table[j][stream[j:]]
-            out.append(np.maximum(np.maximum.reduceat(total, starts, 0), 0))
+            out.append(np.maximum(np.maximum.reduceat(total, bounds, 0)[::2], 0))
         return np.concatenate(out, 1)
 
     def probabilities(self, pooled: np.ndarray) -> np.ndarray:
@@ -62,7 +66,7 @@ class ConvNet:
             order = rng.permutation(len(sequences))
             for some in (order[at:at + batch] for at in range(0, len(order), batch)):
                 stream, starts = padded([sequences[i] for i in some], self.gap)
-                ends = np.append(starts[1:], len(stream))
+                ends = self.ends(stream, starts)
                 tables, top, place = self.tables_for(stream), [], []
                 for width, table in zip(self.widths, tables):
                     total = table[0].copy()
