@@ -35,8 +35,8 @@ class Spelling(dict):
         return self[letter]
 
 
-class WordTokenizer:
-    """Token ids of texts, for tokenizers whose tokens never span white space.
+class WordTokenizer(dict):
+    """Packed token ids of words and of texts, for tokenizers whose tokens never span white space.
 
     Each distinct word goes through the tokenizer once and is remembered, since
     running text repeats most of its words.  Where the tokenizer lower-cases and parts
@@ -46,6 +46,7 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         # Two bytes hold an id unless the vocabulary is larger.
         self.code, self.width = ("H", 2) if self.tokenizer.get_vocab_size() <= 1 << 16 else ("I", 4)
@@ -54,31 +55,24 @@ class WordTokenizer:
                       and [p for p, _ in split.pre_tokenize_str("ab.")] == ["ab", "."])
         self.spelling = Spelling(self.tokenizer)
         self.marks = {m: self.packed(self.tokenizer.encode(m, add_special_tokens=False).ids) for m in ("", ".", ",")}
-        self.known: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     def packed(self, ids: list[int]) -> bytes:
         return array(self.code, ids).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+    def encode(self, text: str) -> bytes:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
             self.pieces.clear()
         # Other white space stays inside a word, where the tokenizer treats it as ever.
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        rest = []
-        for word in {w for words in split for w in words if w not in known}:
-            ids = self.letters(word) if self.plain else None
-            if ids is None:
-                rest.append(word)
-            else:
-                known[word] = ids
-        for at in range(0, len(rest), 10_000):
-            part = rest[at:at + 10_000]
-            for word, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = self.packed(got.ids)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.letters(word) if self.plain else None
+        if ids is None:
+            ids = self.packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
 
     def letters(self, word: str) -> bytes | None:
         """Ids of a word of letters, with or without a closing mark; None for other words."""
@@ -119,7 +113,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Dat
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [x + end for x in tokenizer.encode(part.column("text").to_pylist())]
+                ids = [tokenizer.encode(t) + end for t in part.column("text").to_pylist()]
                 counts = [len(x) // tokenizer.width for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("queue"), pa.array(counts, pa.int64()),

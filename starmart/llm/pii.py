@@ -35,14 +35,27 @@ KINDS = {
               r"[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
-# Every entity holds one of these.
-CUE = re.compile(r"[@\d]|password=|token=|" + "|".join(rf"\b{re.escape(t)}\b" for t in GENDER))
+# Every entity but a person holds one of these.
+CUE = re.compile("[@0-9=]")
+
+
+def cued(text: str) -> Iterator[tuple[int, int]]:
+    """The parts of a text that can hold entities: lines with a cue, or all of it if it has a title."""
+    if any(title in text for title in GENDER):
+        yield 0, len(text)
+        return
+    end = 0
+    while cue := CUE.search(text, end):
+        start = text.rfind("\n", end, cue.start()) + 1 or end
+        end = text.find("\n", cue.end())
+        end = len(text) if end < 0 else end
+        yield start, end
 
 
 def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and plain form of every entity; mentions of one entity share the plain form."""
-    if text and CUE.search(text):
-        for m in PATTERN.finditer(text):
+    for part in cued(text or ""):
+        for m in PATTERN.finditer(text, *part):
             kind, value, start = m.lastgroup, m[0], m.start()
             if kind == "person":
                 title, value = value.split(" ", 1)

@@ -51,7 +51,7 @@ def test_remembered_words_give_the_ids_of_the_whole_text(tokenizer_file):
     for _ in range(3000):
         text = "".join(rng.choices(letters, k=rng.randint(0, 12)))
         want = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(words.encode([text])[0], "<u2").tolist() == want, ascii(text)
+        assert np.frombuffer(words.encode(text), "<u2").tolist() == want, ascii(text)
 
 
 def test_windows_follow_the_targets(spark, tokenizer_file):
