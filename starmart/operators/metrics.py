@@ -9,8 +9,8 @@ so hot groups are combined before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,38 +44,37 @@ class SemanticModel:
     synonyms: dict[str, str] = field(default_factory=dict)
 
     def resolve(self, name: str) -> str:
-        return self.synonyms.get(name, name)
+        return self.synonyms.get(name.lower(), name.lower())
 
 
-def metric_query(model: SemanticModel, metrics, by=(), where: Column | None = None) -> DataFrame:
-    """Aggregate ``metrics`` grouped by dimensions ``by`` (names or synonyms).
+def metric_query(model: SemanticModel, metrics, by=(), where: Mapping | None = None) -> DataFrame:
+    """Aggregate ``metrics`` grouped by dimensions ``by`` (names or synonyms, in any case).
 
-    Output columns are the requested names, dimensions first.  ``where`` may
-    reference requested dimensions by name.
+    Output columns are the requested names, dimensions first.  ``where`` maps any
+    dimension, requested or not, to the value it must equal or to a function from its
+    column to a condition.
     """
-    dims = [(name, model.resolve(name)) for name in by]
-    for _, d in dims:
-        if d not in model.dimensions:
-            raise KeyError(f"unknown dimension {d!r}")
+    filters = dict(where or {})
     frame = model.fact
-    needed_tables: dict[str, list[tuple[str, str]]] = {}
-    for shown, d in dims:
-        table, col = model.dimensions[d]
-        if table is not None:
-            needed_tables.setdefault(table, []).append((shown, col))
-    group_cols = []
-    for shown, d in dims:
+    needed_tables: dict[str, dict[str, str]] = {}
+    for name in [*by, *filters]:
+        d = model.resolve(name)
+        if d not in model.dimensions:
+            raise KeyError(f"unknown dimension {name!r}")
         table, col = model.dimensions[d]
         if table is None:
-            frame = frame.withColumn(f"_dim_{shown}", F.col(col))
-        group_cols.append(f"_dim_{shown}")
+            frame = frame.withColumn(f"_dim_{d}", F.col(col))
+        else:
+            needed_tables.setdefault(table, {})[d] = col
     for table, cols in needed_tables.items():
         t = model.tables[table]
         slim = t.frame.select(F.col(t.table_key).alias(f"_key_{table}"),
-                              *[F.col(c).alias(f"_dim_{shown}") for shown, c in cols])
+                              *[F.col(c).alias(f"_dim_{d}") for d, c in cols.items()])
         frame = frame.join(slim, F.col(t.fact_key) == F.col(f"_key_{table}"), "left")
-    if where is not None:
-        frame = frame.filter(where)
+    for name, wanted in filters.items():
+        column = F.col(f"_dim_{model.resolve(name)}")
+        frame = frame.filter(wanted(column) if callable(wanted) else column == F.lit(wanted))
+    group_cols = list(dict.fromkeys(f"_dim_{model.resolve(name)}" for name in by))
     names = [model.resolve(m) for m in metrics]
     base: dict[str, Column] = {}
 
@@ -91,7 +90,7 @@ def metric_query(model: SemanticModel, metrics, by=(), where: Column | None = No
         collect(n)
     agg = (frame.groupBy(*group_cols) if group_cols else frame).agg(*base.values())
     refs = {n: F.col(f"_met_{n}") for n in base}
-    out = [F.col(f"_dim_{shown}").alias(shown) for shown, _ in dims]
+    out = [F.col(f"_dim_{model.resolve(shown)}").alias(shown) for shown in by]
     for shown, n in zip(metrics, names):
         m = model.metrics[n]
         out.append((refs[n] if m.agg is not None else m.derive(refs)).alias(shown))

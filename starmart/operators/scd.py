@@ -28,6 +28,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import path_exists
 from starmart.functions.dates import END_OF_TIME, START_OF_TIME, ts_literal
 from starmart.functions.keys import hash_key
 from starmart.operators.joins import left_join_spreading_nulls
@@ -296,10 +297,7 @@ class SnapshotStore:
         return f"{self.root}/runlog"
 
     def run_log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except Exception:
-            return None
+        return self.spark.read.parquet(self.log_path) if path_exists(self.spark, self.log_path) else None
 
     def current(self):
         """(history DataFrame or None, last applied batch or None)."""

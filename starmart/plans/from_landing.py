@@ -92,10 +92,6 @@ def dim_menu_item(spark: SparkSession, path: str) -> DataFrame:
     return _mart(spark, path).dim_menu_item
 
 
-def dim_date(spark: SparkSession, path: str) -> DataFrame:
-    return _mart(spark, path).dim_date
-
-
 # -- facts
 
 def fct_orders_build(spark: SparkSession, path: str) -> DataFrame:
@@ -322,6 +318,17 @@ def metrics_daily_trend(spark: SparkSession, path: str) -> DataFrame:
     return semantic.metrics_daily_trend(_mart(spark, path).sales_model)
 
 
+def gold_customer_spend(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import semantic
+    return semantic.gold_customer_spend(_mart(spark, path).sales_model)
+
+
+def revenue_by_region_and_channel(spark: SparkSession, path: str) -> DataFrame:
+    from starmart.plans import semantic
+    return semantic.revenue_by_region_and_channel(_mart(spark, path).sales_model).toDF(
+        "region", "order_channel", "total_revenue", "order_count", "avg_order_value", "gross_margin_pct")
+
+
 def metric_query(spark: SparkSession, path: str, metrics=None, by=None) -> DataFrame:
     """A named-metric request; by default revenue, orders, order value and margin
     fraction per customer region and order channel."""
@@ -370,20 +377,24 @@ def load_lookup_tables(spark: SparkSession, path: str) -> DataFrame:
 
 def store_check_failures(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
     from starmart.plans import checks
-    from starmart.session import scratch_path
+    from starmart.session import home_path
     from starmart.sources.sinks import store_failures
     failures = checks.check_line_attribution(_mart(spark, path).fct_order_lines)
-    return store_failures(failures, location or scratch_path(spark, "audit_line_attribution"))
+    return store_failures(failures, location or home_path(spark, "audit_line_attribution", path))
 
 
 def publish_if_clean(spark: SparkSession, path: str, target_root: str | None = None) -> DataFrame:
     from starmart.plans.publish import publish_if_clean as gate
-    from starmart.session import scratch_path
-    root = target_root or scratch_path(spark, "published")
+    from starmart.session import home_path
+    root = target_root or home_path(spark, "published", path)
     return gate(_mart(spark, path).materialize(), root, run_log=f"{root}/check_results")
 
 
 def daily_mart_run(spark: SparkSession, path: str, run_root: str | None = None) -> DataFrame:
     from starmart.plans.daily import daily_mart_run as run
-    from starmart.session import scratch_path
-    return run(spark, path, run_root or scratch_path(spark, "daily_run"))
+    from starmart.session import home_path
+    return run(spark, path, run_root or home_path(spark, "daily_run", path))
+
+
+def order_line_detail(spark: SparkSession, path: str, order_ids=None) -> DataFrame:
+    return reports.order_line_detail(_mart(spark, path).fct_order_lines, order_ids)

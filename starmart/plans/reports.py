@@ -258,12 +258,12 @@ def order_arrival(orders: DataFrame, order_ids=None) -> DataFrame:
         "gross_revenue", "truck_id", "customer_id")
 
 
-def order_line_detail(lines: DataFrame, order_ids) -> DataFrame:
-    """The sold lines of the given orders, in line order, with when each line landed."""
-    return (lines.filter(F.col("order_id").isin(*list(order_ids)))
-            .select("order_line_id", "order_id", "item_name", "quantity", "unit_price_usd",
-                    "line_gross_revenue", "line_loaded_at")
-            .orderBy("order_id", "line_number"))
+def order_line_detail(lines: DataFrame, order_ids=None) -> DataFrame:
+    """The sold lines of all or the given orders, in line order, with when each line landed."""
+    if order_ids is not None:
+        lines = lines.filter(F.col("order_id").isin(*list(order_ids)))
+    return lines.orderBy("order_id", "line_number").select(
+        "order_line_id", "order_id", "item_name", "quantity", "unit_price_usd", "line_gross_revenue", "line_loaded_at")
 
 
 def version_history(dim_history: DataFrame, key: str, keys=None) -> DataFrame:

@@ -12,6 +12,28 @@ def _ratio(num: str, den: str):
     return lambda r: F.when(r[den] != 0, r[num].cast("double") / r[den].cast("double"))
 
 
+# Other names that business users give to metrics and dimensions.
+SYNONYMS = {
+    "revenue": "total_revenue", "sales": "total_revenue", "turnover": "total_revenue",
+    "margin": "total_margin", "profit": "total_margin", "gross profit": "total_margin",
+    "margin percent": "gross_margin_pct", "profitability": "gross_margin_pct",
+    "units": "total_units", "units sold": "total_units", "items sold": "total_units",
+    "orders": "order_count", "number of orders": "order_count", "transactions": "order_count",
+    "aov": "avg_order_value", "average basket": "avg_order_value", "average spend": "avg_order_value",
+    "customer": "customer_name",
+    "city": "customer_city", "customer city": "customer_city", "where the customer lives": "customer_city",
+    "tier": "loyalty_tier", "membership level": "loyalty_tier",
+    "truck": "truck_name", "van": "truck_name",
+    "operator": "franchisee", "owner": "franchisee",
+    "product": "item_name", "dish": "item_name",
+    "category": "item_category", "food type": "item_category",
+    "pitch": "location_name", "site": "location_name",
+    "trading city": "trading_city", "location city": "trading_city",
+    "date": "order_date", "day": "order_date", "weekday": "day_of_week_name",
+    "channel": "order_channel", "how it was ordered": "order_channel",
+}
+
+
 def sales_model(lines: DataFrame, dim_customer: DataFrame, dim_truck: DataFrame,
                 dim_menu_item: DataFrame, dim_location: DataFrame, dim_date: DataFrame) -> SemanticModel:
     """Revenue, cost, margin and units of sold lines; revenue is before order discounts."""
@@ -46,11 +68,7 @@ def sales_model(lines: DataFrame, dim_customer: DataFrame, dim_truck: DataFrame,
         "avg_order_value": Metric(derive=_ratio("total_revenue", "order_count"),
                                   needs=("total_revenue", "order_count")),
     }
-    synonyms = {"revenue": "total_revenue", "sales": "total_revenue", "margin": "total_margin",
-                "units": "total_units", "orders": "order_count", "aov": "avg_order_value",
-                "city": "customer_city", "tier": "loyalty_tier", "weekday": "day_of_week_name",
-                "category": "item_category", "channel": "order_channel"}
-    return SemanticModel(lines, tables, dimensions, metrics, synonyms)
+    return SemanticModel(lines, tables, dimensions, metrics, SYNONYMS)
 
 
 def metrics_totals(model: SemanticModel) -> DataFrame:
@@ -83,3 +101,10 @@ def revenue_by_region_and_channel(model: SemanticModel) -> DataFrame:
     return (metric_query(model, ["revenue", "orders", "aov", "gross_margin_pct"],
                          by=["region", "channel"])
             .orderBy(F.col("region").asc_nulls_last(), F.col("channel").asc_nulls_last()))
+
+
+def gold_customer_spend(model: SemanticModel) -> DataFrame:
+    """What customers of the gold tier spend, one row per name."""
+    found = metric_query(model, ["turnover", "number of orders", "AOV"], by=["customer"],
+                         where={"membership level": "GOLD"})
+    return found.toDF("customer_name", "total_revenue", "order_count", "avg_order_value")

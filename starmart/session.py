@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,3 +63,17 @@ def shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/starmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def home_path(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of a job over one landing folder, the same on every call.
+
+    Runs continue from what earlier ones stored there.
+    """
+    return f"{shared_dir(spark)}/starmart/{job}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; a storage fault raises and never counts as absence."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
