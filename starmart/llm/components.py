@@ -17,9 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     with very many links only ever meets its own minimum, so its join can be split.
     """
     edges = stored(_downwards(links), "links")
-    state = None
-    while (now := _state(edges)) != state:
-        state = now
+    while not _are_stars(edges):
         step = stored(_small_star(_large_star(edges)), "links")
         discard(edges)
         edges = step
@@ -32,8 +30,11 @@ def _downwards(links: DataFrame) -> DataFrame:
             .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
 
 
-def _state(edges: DataFrame):
-    return edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))")).first()
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, which itself has none."""
+    highs = edges.groupBy("high").count()
+    return (highs.where("count > 1").select("high")
+            .union(edges.select("low").join(highs, F.col("low") == F.col("high"), "left_semi"))).isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

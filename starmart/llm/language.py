@@ -45,7 +45,11 @@ def learn_languages(docs: DataFrame, limit: int = SAMPLE) -> LanguageModel:
 
     A few windows spread evenly over each text are learned from; scoring reads all.
     """
-    rows = (docs.select("text", "lang").dropna().orderBy(F.xxhash64("text"), "text").limit(limit).collect())
+    known = docs.select("text", "lang").dropna().withColumn("code", F.xxhash64("text"))
+    chosen = known.select("code").distinct().orderBy("code").limit(limit)
+    # The limit bounds what is broadcast, and copies of a text count once.
+    rows = (known.join(F.broadcast(chosen), "code").groupBy("code").agg(F.min(F.struct("text", "lang")).alias("row"))
+            .orderBy("code").select("row.*").collect())
     languages = sorted({r.lang for r in rows})
     if len(languages) < 2:
         return LanguageModel(languages, None)
