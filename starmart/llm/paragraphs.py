@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import components
 from starmart.llm.storage import stored
-from starmart.llm.words import SPACE, hashes, mixed, slices, spans, windows
+from starmart.llm.words import BASE, SPACE, hashes, mixed, slices, spans, windows
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
@@ -29,11 +29,27 @@ def tuned_bands(similarity: float, hashes_allowed: int = MAX_HASHES, recall: flo
     return hashes_allowed, 1
 
 
-def paragraph_shingles(docs: DataFrame, min_words: int = MIN_WORDS, shingle: int = SHINGLE) -> DataFrame:
-    """Lines of at least ``min_words`` words: ``key``, ``start`` and ``length`` in bytes, ``words``, ``content``, ``shingles``.
+def band_keys(shingles: list[np.ndarray], bands: int, rows: int, seed: int = 0) -> np.ndarray:
+    """A key per set of shingle hashes and band: its smallest values under ``rows`` hash functions."""
+    keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(shingles), 1))
+    if shingles:
+        data, lengths = np.concatenate(shingles).view(np.uint64), np.array([len(s) for s in shingles])
+        factors = np.random.default_rng(seed).integers(0, 1 << 63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
+        for i, factor in enumerate(factors):
+            least = np.minimum.reduceat(mixed(data * factor), np.cumsum(lengths) - lengths)
+            keys[:, i % bands] = mixed(keys[:, i % bands] * BASE + least)
+    return keys.view(np.int64)
 
-    ``content`` is a hash of the words in order, ``shingles`` the sorted hashes of their runs.
+
+def paragraph_shingles(docs: DataFrame, min_words: int = MIN_WORDS, shingle: int = SHINGLE,
+                       least: float = LEAST_SIMILARITY) -> DataFrame:
+    """Lines of at least ``min_words`` words: ``key``, ``start`` and ``length`` in bytes, ``words``, ``content``, ``shingles``, ``bands``.
+
+    ``content`` is a hash of the words in order, ``shingles`` the sorted hashes of their runs and
+    ``bands`` the keys that paragraphs with a similarity of ``least`` share.
     """
+    bands, rows = tuned_bands(least)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in slices(batch):
@@ -52,53 +68,44 @@ def paragraph_shingles(docs: DataFrame, min_words: int = MIN_WORDS, shingle: int
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key").take(pa.array(doc + first)), pa.array(line_starts[line] - offsets[doc]),
                      pa.array(line_ends[line] - line_starts[line]), pa.array((b - a)[line]), pa.array(content, pa.int64()),
-                     pa.array(runs, pa.list_(pa.int64()))], ["key", "start", "length", "words", "content", "shingles"])
+                     pa.array(runs, pa.list_(pa.int64())), pa.array(list(band_keys(runs, bands, rows)), pa.list_(pa.int64()))],
+                    ["key", "start", "length", "words", "content", "shingles", "bands"])
 
     kind = docs.schema["key"].dataType.simpleString()
     return docs.select("key", "text").mapInArrow(
-        scan, f"key {kind}, start long, length long, words long, content long, shingles array<long>")
+        scan, f"key {kind}, start long, length long, words long, content long, shingles array<long>, bands array<long>")
 
 
-def near_paragraphs(distinct: DataFrame, least: float = LEAST_SIMILARITY, seed: int = 0) -> DataFrame:
-    """``a``, ``b``: links that connect all paragraphs (``content``, ``shingles``) found with Jaccard ``least`` or more.
+def near_paragraphs(paragraphs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
+    """``a``, ``b``: links that connect all ``paragraphs`` (``content``, ``shingles``, ``bands``) found with Jaccard ``least`` or more.
 
-    Colliding paragraphs first link to the smallest of their band's bucket; only pairs not
-    joined that way are compared among themselves.
+    Colliding paragraphs first meet only the smallest of their band's bucket, and those
+    found similar form groups.  Then only pairs of different groups are compared, so a crowd
+    of near copies costs a few comparisons each.  Shingles move only for paragraphs that collide.
     """
-    bands, rows = tuned_bands(least)
-
-    def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(seed)
-        factors = rng.integers(0, 1 << 63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
-        for batch in batches:
-            shingles = batch.column("shingles")
-            data, lengths = shingles.flatten().to_numpy().view(np.uint64), np.diff(shingles.offsets.to_numpy())
-            if not len(lengths):
-                continue
-            at = np.cumsum(lengths) - lengths
-            keys = np.zeros((len(lengths), bands), np.uint64)
-            for i, factor in enumerate(factors):
-                keys[:, i % bands] = mixed(keys[:, i % bands] + np.minimum.reduceat(mixed(data * factor), at))
-            content = batch.column("content").take(pa.array(np.repeat(np.arange(len(lengths)), bands)))
-            yield pa.RecordBatch.from_arrays([content, pa.array(np.tile(np.arange(bands, dtype=np.int32), len(lengths))),
-                                              pa.array(keys.view(np.int64).ravel())], ["content", "band", "key"])
-
     def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda n: distinct.select(F.col("content").alias(n), F.col("shingles").alias(f"of_{n}"))
+        side = lambda n: colliding.select(F.col("content").alias(n), F.col("shingles").alias(f"of_{n}"))
         common = F.size(F.array_intersect("of_a", "of_b"))
         return (pairs.join(side("a"), "a").join(side("b"), "b")
                 .where(common >= least * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
-    keys = stored(distinct.mapInArrow(banded, "content long, band int, key long"), "bands")
-    shared = keys.groupBy("band", "key").agg(F.min("content").alias("b"), F.count("*").alias("n")).where("n > 1")
-    met = stored(keys.join(shared.drop("n"), ["band", "key"]), "collisions")
-    stars = stored(verified(met.where("content <> b").select(F.col("content").alias("a"), "b").distinct()), "stars")
-    hubs = stars.groupBy("a").agg(F.min("b").alias("hub"))
-    open_ = met.select("band", "key", F.col("content").alias("a")).join(hubs, "a", "left").select(
-        "band", "key", "a", F.coalesce("hub", "a").alias("hub_a"))
-    other = open_.select("band", "key", F.col("a").alias("b"), F.col("hub_a").alias("hub_b"))
-    pairs = open_.join(other, ["band", "key"]).where("a < b and hub_a <> hub_b").select("a", "b").distinct()
-    return stars.union(verified(pairs))
+    distinct = stored(paragraphs.groupBy("content").agg(F.first("bands").alias("bands")), "contents")
+    keys = distinct.select("content", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("content").alias("b"), F.count("*").alias("n")).where("n > 1")
+    met = stored(keys.join(shared.drop("n"), "key"), "collisions")
+    colliding = stored(paragraphs.join(met.select("content").distinct(), "content", "left_semi")
+                       .groupBy("content").agg(F.first("shingles").alias("shingles")), "shingles")
+    stars = verified(met.where("content <> b").select(F.col("content").alias("a"), "b").distinct())
+    groups = components(stars)
+    grouped = stored(met.select("key", F.col("content").alias("a"))
+                     .join(groups.withColumnRenamed("node", "a"), "a", "left")
+                     .select("key", "a", F.coalesce("component", "a").alias("group_a")), "groups")
+    # Buckets that lie within one group have nothing left to compare.
+    open_ = grouped.join(grouped.groupBy("key").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high"))
+                         .where("low <> high").select("key"), "key", "left_semi")
+    other = open_.select("key", F.col("a").alias("b"), F.col("group_a").alias("group_b"))
+    pairs = open_.join(other, "key").where("a < b and group_a <> group_b").select("a", "b").distinct()
+    return groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(pairs))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -108,11 +115,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, least: float
     UTF-8 bytes, ``words``, ``passage`` (its class) and ``removed``, false for the first occurrence by
     key and place, which stays.  Null, empty and short texts have no passages.
     """
-    found = stored(paragraph_shingles(docs, min_words), "paragraphs")
-    distinct = found.groupBy("content").agg(F.first("shingles").alias("shingles"))
-    distinct = stored(distinct, "contents")
-    classes = components(near_paragraphs(distinct, least)).withColumnRenamed("node", "content")
-    placed = found.drop("shingles").join(classes, "content", "left").withColumn(
+    found = stored(paragraph_shingles(docs, min_words, least=least), "paragraphs")
+    classes = components(near_paragraphs(found, least)).withColumnRenamed("node", "content")
+    placed = found.drop("shingles", "bands").join(classes, "content", "left").withColumn(
         "passage", F.coalesce("component", "content"))
     place = F.struct(F.col("key").isNull(), "key", "start")
     firsts = placed.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -46,4 +46,4 @@ def test_bands_reach_the_recall():
 
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "key long, text string")).count() == 0
-    assert near_paragraphs(spark.createDataFrame([], "content long, shingles array<long>")).count() == 0
+    assert near_paragraphs(spark.createDataFrame([], "content long, shingles array<long>, bands array<long>")).count() == 0
