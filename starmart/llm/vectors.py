@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, erf, exp, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,28 @@ from starmart.llm.storage import stored
 from starmart.llm.words import mixed
 
 LEAST_COSINE = 0.95
-# Two vectors at the least cosine share a bucket in at least one table with probability
-# over 0.99; more similar ones more surely.
-TABLES, PROJECTIONS, WIDTH = 28, 12, 2.0
+# Probability that two vectors at the least cosine share a bucket in some table; more similar
+# ones do so more surely.
+RECALL = 0.998
+WIDTH = 2.0
+
+
+def same_cell(cosine: float, width: float) -> float:
+    """Probability that one quantised Gaussian projection puts two unit vectors into the same cell."""
+    r = width / sqrt(2 - 2 * cosine)
+    return erf(r / sqrt(2)) - sqrt(2 / pi) / r * (1 - exp(-r * r / 2))
+
+
+def search_size(count: int, least: float, width: float, recall: float) -> tuple[int, int]:
+    """Tables, and projections per table, for ``count`` vectors.
+
+    A bucket takes as many projections as leave a vector about one unrelated (orthogonal) one to
+    meet in each table, so candidates do not grow with the square of the input.
+    """
+    projections = max(1, ceil(log(max(count, 2)) / -log(same_cell(0.0, width))))
+    # Vectors of equal direction are one class already, so the least cosine can stay under 1.
+    found = same_cell(min(least, 1 - 1e-9), width) ** projections
+    return max(1, ceil(log(1 - recall) / log(1 - found))), projections
 
 
 def unit(values: list[list[float | None] | None]) -> list[np.ndarray | None]:
@@ -40,12 +60,14 @@ def bucket_keys(vectors: np.ndarray, tables: int, projections: int, width: float
     return keys.view(np.int64)
 
 
-def vector_links(vectors: DataFrame, least: float = LEAST_COSINE, tables: int = TABLES,
-                 projections: int = PROJECTIONS, width: float = WIDTH, seed: int = 0) -> DataFrame:
+def vector_links(vectors: DataFrame, least: float = LEAST_COSINE, recall: float = RECALL,
+                 width: float = WIDTH, seed: int = 0) -> DataFrame:
     """``a``, ``b`` of different classes of ``vectors`` (``name``, ``unit``) whose cosine is ``least`` or more."""
+    tables, projections = search_size(vectors.count(), least, width, recall)
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for batch in (whole.slice(at, 1024) for at in range(0, whole.num_rows, 1024)):
                 raw = batch.column("unit").to_pylist()
                 # Vectors of different lengths have no cosine and never share a bucket.
                 keys = np.zeros((len(raw), tables), np.int64)

@@ -1,6 +1,6 @@
 import numpy as np
 
-from starmart.llm.vectors import near_vectors
+from starmart.llm.vectors import bucket_keys, near_vectors, search_size
 
 from .test_simhash import reachable
 
@@ -28,3 +28,14 @@ def test_links_equal_brute_force_and_copies_count(spark):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_search_finds_near_pairs_and_few_others():
+    rng = np.random.default_rng(5)
+    tables, projections = search_size(4000, 0.95, 2.0, 0.998)
+    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(2, 4000, 64)))
+    aside = y - (x * y).sum(1, keepdims=True) * x
+    near = 0.95 * x + (1 - 0.95 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    keys, near_keys, other = (bucket_keys(v, tables, projections, 2.0, 0) for v in (x, near, y))
+    assert (keys == near_keys).any(1).mean() > 0.99
+    assert (keys == other).any(1).mean() < 0.02
