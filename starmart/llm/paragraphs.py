@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components
@@ -80,14 +80,13 @@ def near_paragraphs(paragraphs: DataFrame, least: float = LEAST_SIMILARITY) -> D
     """``a``, ``b``: links that connect all ``paragraphs`` (``content``, ``shingles``, ``bands``) found with Jaccard ``least`` or more.
 
     Colliding paragraphs first meet only the smallest of their band's bucket, and those
-    found similar form groups.  Then only pairs of different groups are compared, so a crowd
-    of near copies costs a few comparisons each.  Shingles move only for paragraphs that collide.
+    found similar form groups.  Then only pairs of different groups are compared, inside the join
+    of their buckets, so that a crowd of paragraphs that are alike but not alike enough
+    leaves no rows.  Shingles move only for paragraphs that collide.
     """
-    def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda n: colliding.select(F.col("content").alias(n), F.col("shingles").alias(f"of_{n}"))
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        return (pairs.join(side("a"), "a").join(side("b"), "b")
-                .where(common >= least * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+    def alike(a: str, b: str) -> Column:
+        # Jaccard >= least with the union written out, so that the intersection is taken once.
+        return (F.size(F.array_intersect(a, b)) * (1 + least) >= least * (F.size(a) + F.size(b)) - 1e-9)
 
     distinct = stored(paragraphs.groupBy("content").agg(F.first("bands").alias("bands")), "contents")
     keys = distinct.select("content", F.explode("bands").alias("key"))
@@ -95,17 +94,19 @@ def near_paragraphs(paragraphs: DataFrame, least: float = LEAST_SIMILARITY) -> D
     met = stored(keys.join(shared.drop("n"), "key"), "collisions")
     colliding = stored(paragraphs.join(met.select("content").distinct(), "content", "left_semi")
                        .groupBy("content").agg(F.first("shingles").alias("shingles")), "shingles")
-    stars = verified(met.where("content <> b").select(F.col("content").alias("a"), "b").distinct())
-    groups = components(stars)
+    side = lambda n: colliding.select(F.col("content").alias(n), F.col("shingles").alias(f"of_{n}"))
+    groups = components(met.where("content <> b").select(F.col("content").alias("a"), "b").distinct()
+                        .join(side("a"), "a").join(side("b"), "b").where(alike("of_a", "of_b")).select("a", "b"))
     grouped = stored(met.select("key", F.col("content").alias("a"))
                      .join(groups.withColumnRenamed("node", "a"), "a", "left")
                      .select("key", "a", F.coalesce("component", "a").alias("group_a")), "groups")
     # Buckets that lie within one group have nothing left to compare.
-    open_ = grouped.join(grouped.groupBy("key").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high"))
-                         .where("low <> high").select("key"), "key", "left_semi")
-    other = open_.select("key", F.col("a").alias("b"), F.col("group_a").alias("group_b"))
-    pairs = open_.join(other, "key").where("a < b and group_a <> group_b").select("a", "b").distinct()
-    return groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(pairs))
+    open_ = stored(grouped.join(grouped.groupBy("key").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high"))
+                                .where("low <> high").select("key"), "key", "left_semi").join(side("a"), "a"), "open")
+    other = open_.select("key", F.col("a").alias("b"), F.col("group_a").alias("group_b"), F.col("of_a").alias("of_b"))
+    links = (open_.join(other, "key").where(F.expr("a < b and group_a <> group_b") & alike("of_a", "of_b"))
+             .select("a", "b"))
+    return groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, least: float = LEAST_SIMILARITY) -> DataFrame:
