@@ -93,7 +93,7 @@ def near_paragraphs(paragraphs: DataFrame, least: float = LEAST_SIMILARITY) -> D
     shared = keys.groupBy("key").agg(F.min("content").alias("b"), F.count("*").alias("n")).where("n > 1")
     met = stored(keys.join(shared.drop("n"), "key"), "collisions")
     colliding = stored(paragraphs.join(met.select("content").distinct(), "content", "left_semi")
-                       .groupBy("content").agg(F.first("shingles").alias("shingles")), "shingles")
+                       .groupBy("content").agg(F.first("shingles").alias("shingles"), F.first("bands").alias("bands")), "shingles")
     side = lambda n: colliding.select(F.col("content").alias(n), F.col("shingles").alias(f"of_{n}"))
     groups = components(met.where("content <> b").select(F.col("content").alias("a"), "b").distinct()
                         .join(side("a"), "a").join(side("b"), "b").where(alike("of_a", "of_b")).select("a", "b"))
@@ -102,9 +102,12 @@ def near_paragraphs(paragraphs: DataFrame, least: float = LEAST_SIMILARITY) -> D
                      .select("key", "a", F.coalesce("component", "a").alias("group_a")), "groups")
     # Buckets that lie within one group have nothing left to compare.
     open_ = stored(grouped.join(grouped.groupBy("key").agg(F.min("group_a").alias("low"), F.max("group_a").alias("high"))
-                                .where("low <> high").select("key"), "key", "left_semi").join(side("a"), "a"), "open")
-    other = open_.select("key", F.col("a").alias("b"), F.col("group_a").alias("group_b"), F.col("of_a").alias("of_b"))
-    links = (open_.join(other, "key").where(F.expr("a < b and group_a <> group_b") & alike("of_a", "of_b"))
+                                .where("low <> high").select("key"), "key", "left_semi")
+                   .join(colliding.toDF("a", "of_a", "bands_a"), "a"), "open")
+    other = open_.select("key", *(F.col(f"{c}a").alias(f"{c}b") for c in ("", "group_", "of_", "bands_")))
+    # Of all buckets that two paragraphs share, the one with the smallest key yields their link.
+    links = (open_.join(other, "key").where(F.expr("a < b and group_a <> group_b") & alike("of_a", "of_b")
+                                            & (F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("key")))
              .select("a", "b"))
     return groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)
 
