@@ -35,18 +35,6 @@ def latest_state(log: DataFrame, key: str, loaded_col: str = "_loaded_at",
             .select(*log.columns))
 
 
-def latest_state_at(log: DataFrame, key: str, cutoff_col: str,
-                    loaded_col: str = "_loaded_at") -> DataFrame:
-    """Like ``latest_state`` with a per-row cutoff column (kept in the output)."""
-    others = [c for c in log.columns if c not in (key, loaded_col, cutoff_col)]
-    order = [F.col(loaded_col).desc()] + [F.col(c).asc_nulls_first() for c in others]
-    w = Window.partitionBy(key).orderBy(*order)
-    return (log.filter(F.col(key).isNotNull() & (F.col(loaded_col) <= F.col(cutoff_col)))
-            .withColumn("_rank", F.row_number().over(w))
-            .filter(F.col("_rank") == 1)
-            .drop("_rank"))
-
-
 def latest_batch(stacked: DataFrame, batch_col: str = "extract_ts") -> DataFrame:
     """Rows of the newest batch in a table of stacked full extracts (repeats kept).
 

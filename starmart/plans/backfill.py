@@ -11,7 +11,9 @@ the last run directly, with joins and windows over the logs:
   always lands after the previous cutoff, so it is later than the watermark
   (which never exceeds the previous cutoff).  Every change is therefore merged,
   and an order's final values are its candidate at the last cutoff at which it was
-  a candidate (non-cancelled header visible).
+  a candidate (non-cancelled header visible) and still within the lookback.
+* A line that lands again for another order leaves the first one without a landing
+  there; the first order notices only if a later run still merges it.
 * Line attribution also depends on the customer history known at the run.  A
   line is re-merged while the watermark stays below its effective load time plus
   the lookback; the watermark before run ``k`` is the running maximum of the
@@ -32,7 +34,6 @@ from pyspark.sql import functions as F
 from starmart.functions import END_OF_TIME, START_OF_TIME, clean, clean_upper, ts_literal
 from starmart.operators.incremental import DailySchedule, IncrementalTable
 from starmart.operators.joins import left_join_spreading_nulls
-from starmart.operators.state import latest_state_at
 from starmart.plans import marts
 from starmart.plans.history import customer_snapshot
 from starmart.plans.mart import SalesMart
@@ -51,53 +52,54 @@ LINES_INCREMENTAL_COLUMNS = [
     "customer_has_changed_since", "effective_loaded_at"]
 
 
-def _header_versions(raw_headers: DataFrame, schedule: DailySchedule) -> DataFrame:
-    """Distinct header landings with the run indexes during which each is current."""
-    others = [c for c in raw_headers.columns if c not in ("order_id", "_loaded_at")]
-    tie = Window.partitionBy("order_id", "_loaded_at").orderBy(
-        *[F.col(c).asc_nulls_first() for c in others])
-    v = (raw_headers.filter(F.col("order_id").isNotNull())
+def _landings(log: DataFrame, key: str, schedule: DailySchedule) -> DataFrame:
+    """Distinct landings of ``key`` with the first and last run at which each is the newest."""
+    others = [c for c in log.columns if c not in (key, "_loaded_at")]
+    tie = Window.partitionBy(key, "_loaded_at").orderBy(*[F.col(c).asc_nulls_first() for c in others])
+    v = (log.filter(F.col(key).isNotNull())
          .withColumn("_r", F.row_number().over(tie)).filter("_r = 1").drop("_r"))
-    w = Window.partitionBy("order_id").orderBy("_loaded_at")
-    nxt = F.lead("_loaded_at").over(w)
+    nxt = F.lead("_loaded_at").over(Window.partitionBy(key).orderBy("_loaded_at"))
     return (v.withColumn("_first_run", schedule.ceil_index(F.col("_loaded_at")))
             .withColumn("_last_run", F.when(nxt.isNull(), F.lit(schedule.count - 1))
-                        .otherwise(schedule.floor_index(F.timestamp_add("MICROSECOND", F.lit(-1), nxt)))))
-
-
-def last_candidate_run(raw_headers: DataFrame, schedule: DailySchedule) -> DataFrame:
-    """Per order: the last run at which its current header was visible and not cancelled."""
-    status = clean_upper("order_status")
-    v = _header_versions(raw_headers, schedule)
-    visible = (F.col("_first_run").isNotNull() & F.col("_last_run").isNotNull()
-               & (F.col("_first_run") <= F.col("_last_run")))
-    kept = status.isNotNull() & (status != "CANCELLED")
-    return (v.filter(visible & kept).groupBy("order_id")
-            .agg(F.max("_last_run").alias("_run")))
-
-
-def _state_at_last_candidate_run(landing: Landing, schedule: DailySchedule):
-    runs = last_candidate_run(landing.raw_order_header, schedule)
-    with_cut = runs.withColumn("_cutoff", schedule.cutoff(F.col("_run")))
-    headers = latest_state_at(landing.raw_order_header.join(with_cut, "order_id", "inner"),
-                              "order_id", "_cutoff")
-    lines = latest_state_at(
-        landing.raw_order_line.join(with_cut.withColumnRenamed("order_id", "_oid"),
-                                    F.col("order_id") == F.col("_oid"), "inner").drop("_oid"),
-        "order_line_id", "_cutoff")
-    return headers, lines
-
-
-def orders_after_daily_runs(landing: Landing, schedule: DailySchedule = DEFAULT_SCHEDULE) -> DataFrame:
-    """The order fact as the daily merges leave it after the last run (all columns)."""
-    headers, lines = _state_at_last_candidate_run(landing, schedule)
-    menu = marts.dim_menu_item(landing.raw_menu_item)
-    return marts.fct_orders(headers.drop("_run", "_cutoff"), lines.drop("_run", "_cutoff"),
-                            menu, landing.order_channel_map)
-
-
-def _run_watermarks(landing: Landing, schedule: DailySchedule) -> DataFrame:
-    """One row per run with a line candidate: its greatest effective load time (S_j)."""
+                        .otherwise(schedule.floor_index(F.timestamp_add("MICROSECOND", F.lit(-1), nxt))))
+            .filter("_first_run <= _last_run"))
+
+
+def _with_last_merge(rows: DataFrame, runs: DataFrame, schedule: DailySchedule, lookback_days: int) -> DataFrame:
+    """Add ``_merge``: the last run up to ``_run`` whose watermark lets a row's ``effective_loaded_at`` pass."""
+    # One row holding every run's greatest load time, bounded by the schedule length.
+    table = runs.agg(F.collect_list(F.struct(F.col("_run").alias("run"),
+                                             F.col("_run_max").alias("top"))).alias("_runs"))
+    reach = F.col("effective_loaded_at") + F.make_dt_interval(F.lit(lookback_days))
+    first_block = F.array_min(F.transform(F.filter("_runs", lambda r: r["top"] >= reach), lambda r: r["run"]))
+    return (rows.crossJoin(F.broadcast(table))
+            .withColumn("_merge", F.least("_run", F.coalesce(first_block, F.lit(schedule.count - 1))))
+            .drop("_runs"))
+
+
+def orders_after_daily_runs(landing: Landing, schedule: DailySchedule = DEFAULT_SCHEDULE,
+                            lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """The order fact as the daily merges leave it after the last run (all columns).
+
+    An order keeps the lines it had at its last merge, also those that landed again
+    for another order afterwards.
+    """
+    headers = _landings(landing.raw_order_header, "order_id", schedule)
+    lines = _landings(landing.raw_order_line, "order_line_id", schedule)
+    last = marts.kept_orders(headers).groupBy("order_id").agg(F.max("_last_run").alias("_run"))
+    arrivals = headers.select("order_id", "_loaded_at").union(lines.select("order_id", "_loaded_at"))
+    newest = (arrivals.join(last, "order_id").filter(F.col("_loaded_at") <= schedule.cutoff(F.col("_run")))
+              .groupBy("order_id", "_run").agg(F.max("_loaded_at").alias("effective_loaded_at")))
+    merges = _with_last_merge(newest, _run_watermarks(landing, schedule, with_lines=False), schedule,
+                              lookback_days).select("order_id", "_merge")
+    at_merge = lambda log: (log.join(merges, "order_id").filter("_merge between _first_run and _last_run")
+                            .drop("_merge", "_first_run", "_last_run"))
+    return marts.fct_orders(at_merge(headers), at_merge(lines), marts.dim_menu_item(landing.raw_menu_item),
+                            landing.order_channel_map)
+
+
+def _run_watermarks(landing: Landing, schedule: DailySchedule, with_lines: bool = True) -> DataFrame:
+    """One row per run with a candidate order, one that has lines if so asked: its greatest effective load time."""
     h = landing.raw_order_header.select(
         "order_id", "_loaded_at", clean_upper("order_status").alias("_status"),
         F.lit(True).alias("_is_header"))
@@ -116,33 +118,32 @@ def _run_watermarks(landing: Landing, schedule: DailySchedule) -> DataFrame:
                  .alias("_header_status"),
                  F.count_if(F.col("_is_header")).alias("_headers"),
                  F.count_if(~F.col("_is_header")).alias("_lines")))
-    candidate = ((F.col("_headers") > 0) & (F.col("_lines") > 0)
+    candidate = ((F.col("_headers") > 0) & (F.col("_lines") >= int(with_lines))
                  & F.col("_header_status").isNotNull() & (F.col("_header_status") != "CANCELLED"))
     return seen.filter(candidate).groupBy("_run").agg(F.max("_newest").alias("_run_max"))
 
 
 def lines_after_daily_runs(landing: Landing, schedule: DailySchedule = DEFAULT_SCHEDULE,
                            lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    """The line fact as the daily merges leave it after the last run."""
-    headers, lines = _state_at_last_candidate_run(landing, schedule)
-    menu = marts.dim_menu_item(landing.raw_menu_item)
-    orders = marts.kept_orders(headers).select(
+    """The line fact as the daily merges leave it after the last run.
+
+    A line was a candidate while one of its landings was the newest and the order named
+    there was kept; it ends as it was at the last such run.
+    """
+    orders = marts.kept_orders(_landings(landing.raw_order_header, "order_id", schedule)).select(
         F.col("order_id").alias("_order_id"), "customer_id", "order_ts",
-        F.col("_loaded_at").alias("_header_loaded_at"))
-    cand = (marts.priced_lines(lines, menu)
-            .join(orders, F.col("order_id") == F.col("_order_id"), "inner")
-            .withColumn("effective_loaded_at",
-                        F.greatest(F.col("_loaded_at"), F.col("_header_loaded_at"))))
-    # Run table: one row holding every run's S_j, bounded by the schedule length.
-    runs = _run_watermarks(landing, schedule)
-    table = runs.agg(F.collect_list(F.struct(F.col("_run").alias("run"),
-                                             F.col("_run_max").alias("top"))).alias("_runs"))
-    reach = F.col("effective_loaded_at") + F.make_dt_interval(F.lit(lookback_days))
-    first_block = F.array_min(F.transform(F.filter("_runs", lambda r: r["top"] >= reach),
-                                          lambda r: r["run"]))
-    last_merge = F.least(F.col("_run"), F.coalesce(first_block, F.lit(schedule.count - 1)))
-    cand = (cand.crossJoin(F.broadcast(table))
-            .withColumn("_merge_cutoff", schedule.cutoff(last_merge)).drop("_runs"))
+        F.col("_loaded_at").alias("_header_loaded_at"),
+        F.col("_first_run").alias("_order_from"), F.col("_last_run").alias("_order_to"))
+    latest = Window.partitionBy("order_line_id").orderBy(F.desc("_run"))
+    lines = (_landings(landing.raw_order_line, "order_line_id", schedule)
+             .join(orders, F.col("order_id") == F.col("_order_id"), "inner")
+             .withColumn("_run", F.least("_last_run", "_order_to"))
+             .filter(F.greatest("_first_run", "_order_from") <= F.col("_run"))
+             .withColumn("_r", F.row_number().over(latest)).filter("_r = 1")
+             .withColumn("effective_loaded_at", F.greatest("_loaded_at", "_header_loaded_at")))
+    cand = (_with_last_merge(marts.priced_lines(lines, marts.dim_menu_item(landing.raw_menu_item)),
+                             _run_watermarks(landing, schedule), schedule, lookback_days)
+            .withColumn("_merge_cutoff", schedule.cutoff(F.col("_merge"))))
     # History as known at each line's last merge, read off the full replay.
     hist = customer_snapshot(landing.raw_customer, with_batches=True).history
     w = Window.partitionBy("customer_id").orderBy("valid_from")
