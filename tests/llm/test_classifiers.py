@@ -34,7 +34,13 @@ def test_toxicity_of_held_out_documents(corpus):
     out = held_out(F.col("doc_id"), 4, 2)
     model = toxicity.learn_toxicity(docs, labels.where(~out).selectExpr("doc_id", "toxic label"))
     toxic, clean = shares(toxicity.score_toxicity(docs.where(out).selectExpr("doc_id key", "text"), model), labels, "toxic")
-    assert toxic > 0.65 and clean < 0.04
+    assert toxic > 0.8 and clean < 0.04
+
+
+def test_words_with_the_same_start_differ():
+    data = np.frombuffer("mother Motherland motherboard идиома идиот MOTHER".encode(), np.uint8)
+    ids = toxicity.word_ids(data, np.array([0, len(data)]))[0]
+    assert len(set(ids)) == 5 and ids[0] == ids[-1]
 
 
 def test_language_of_held_out_documents(corpus):
