@@ -70,7 +70,11 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
 
 
 def surrogate(kind: str, plain: str, key: str, attempt: int = 0) -> str:
-    """The plain form of the replacement: other characters of the same classes, in the same places."""
+    """The plain form of the replacement: other characters of the same classes, in the same places.
+
+    Later attempts add characters, so that there is always a value that no other entity has.
+    """
+    extra = max(0, attempt - 3)
     stream = int.from_bytes(b"".join(blake2b(f"{kind}\0{plain}\0{attempt}\0{i}".encode(), key=key.encode()[:64]).digest()
                                      for i in range(1 + len(plain) // 48)), "big")
 
@@ -82,15 +86,19 @@ def surrogate(kind: str, plain: str, key: str, attempt: int = 0) -> str:
     if kind == "person":
         gender, script, name = plain.split(" ", 2)
         given, parts = GIVEN[gender, script].split(), SYLLABLES[script].split()
-        family = "".join(parts[draw(len(parts))] for _ in range(4)).capitalize()
+        family = "".join(parts[draw(len(parts))] for _ in range(4 + extra)).capitalize()
         return " ".join([given[draw(len(given))], family][-len(name.split()):])
     if kind == "ip":
-        return ".".join(str(1 + draw(254)) for _ in range(4))
+        return ".".join(str(1 + draw(254)) for _ in range(4 + extra))
     hexadecimal = kind == "secret" and re.fullmatch("[0-9a-f]+", plain)
     head = 4 if plain.startswith("AKIA") else 1 if kind in ("phone", "card") else 0
     body, tail = plain[head:], ""
     if kind == "email":
         body, tail = plain.rpartition(".")[0], "." + plain.rpartition(".")[2]
+    if not any(c.isalpha() or c.isdigit() for c in body):
+        # Nothing to exchange: new letters stand for a secret of signs, or before those of an address.
+        extra, body = extra + 8, "" if kind == "secret" else body
+    body = ("0" if kind in ("phone", "card", "ssn") else "x") * extra + body
     other = plain[:head] + "".join("0123456789abcdef"[draw(16)] if hexadecimal else _other(c, draw) for c in body) + tail
     return other[:-1] + _check_digit(other[:-1]) if kind == "card" and plain[-1] == _check_digit(plain[:-1]) else other
 
@@ -111,11 +119,12 @@ def _check_digit(digits: str) -> str:
 
 def written(value: str, kind: str, other: str) -> str:
     """``other`` in the form of ``value``: the same separators and capitals."""
+    more = len(other) - len(value)
     if kind in ("phone", "card", "ssn"):
         digits = iter(other)
-        return "".join(next(digits) if c.isdigit() else c for c in value)
+        return "".join([next(digits) if c.isdigit() else c for c in value] + list(digits))
     if kind == "email":
-        return "".join(o.upper() if v.isupper() else o for v, o in zip(value, other))
+        return other[:more] + "".join(o.upper() if v.isupper() else o for v, o in zip(value, other[more:]))
     return other.upper() if kind == "person" and value.isupper() else other
 
 
