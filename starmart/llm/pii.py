@@ -30,7 +30,7 @@ KINDS = {
     "card": r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7})(?![\d-]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3,4}[ .-]\d{4})(?![\d-]*\d)"
-             r"|(?<!\w)\+\d{8,15}(?!\d)",
+             r"|(?<!\w)\+\d(?:[   .()-]{0,3}\d){7,14}(?!\d)",
     "person": rf"(?:(?<=\s)|^)(?:{'|'.join(map(re.escape, sorted(GENDER, key=len, reverse=True)))})\.? "
               r"[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?",
 }
