@@ -30,13 +30,13 @@ KINDS = {
     "card": r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7})(?![\d-]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3,4}[ .-]\d{4})(?![\d-]*\d)"
-             r"|(?<!\w)\+\d(?:[   .()-]{0,3}\d){7,14}(?!\d)",
+             r"|(?<!\w)\+\d(?:[ \u00a0\u202f.()-]{0,3}\d){7,14}(?!\d)",
     "person": rf"(?:(?<=\s)|^)(?:{'|'.join(map(re.escape, sorted(GENDER, key=len, reverse=True)))})\.? "
               r"[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 # Every entity but a person holds one of these.
-CUE = re.compile("[@0-9=]")
+CUE = re.compile(r"[@=\d]|AKIA")
 
 
 def cued(text: str) -> Iterator[tuple[int, int]]:
@@ -63,7 +63,7 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
                 script = "cyrillic" if re.search("[а-яА-Я]", value) else "latin"
                 plain = f"{GENDER[title.rstrip('.')]} {script} {value.lower()}"
             elif kind in ("phone", "card", "ssn"):
-                plain = re.sub(r"\D", "", value)
+                plain = "".join(str(int(c)) for c in value if c.isdecimal())
             else:
                 plain = value if kind == "secret" else value.lower()
             yield start, m.end(), kind, plain
