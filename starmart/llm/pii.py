@@ -52,8 +52,13 @@ def cued(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and plain form of every entity; mentions of one entity share the plain form."""
+def entities(text: str | None) -> list[tuple[int, int, str, str]]:
+    """Start, end, kind and plain form of every entity, in order; mentions of one entity share the plain form.
+
+    A person named with a title is also found where the text has the given name, the family
+    name or both without one.  The plain form of a person has a line for each name.
+    """
+    found, given, family = [], {}, {}
     for part in cued(text or ""):
         for m in PATTERN.finditer(text, *part):
             kind, value, start = m.lastgroup, m[0], m.start()
@@ -61,12 +66,35 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
                 title, value = value.split(" ", 1)
                 start = m.end() - len(value)
                 script = "cyrillic" if re.search("[а-яА-Я]", value) else "latin"
-                plain = f"{GENDER[title.rstrip('.')]} {script} {value.lower()}"
+                *first, last = value.split(" ")
+                names = [f"family {script} {last.lower()}"]
+                family |= dict.fromkeys((last, last.upper(), last.capitalize()), names[0])
+                for name in first:
+                    names.insert(0, f"given {GENDER[title.rstrip('.')]} {script} {name.lower()}")
+                    given |= dict.fromkeys((name, name.upper(), name.capitalize()), names[0])
+                plain = "\n".join(names)
             elif kind in ("phone", "card", "ssn"):
                 plain = "".join(str(int(c)) for c in value if c.isdecimal())
             else:
                 plain = value if kind == "secret" else value.lower()
-            yield start, m.end(), kind, plain
+            found.append((start, m.end(), kind, plain))
+    return sorted(found + list(untitled(text, found, given, family))) if family else found
+
+
+def untitled(text: str, found: list[tuple[int, int, str, str]], given: dict[str, str],
+             family: dict[str, str]) -> Iterator[tuple[int, int, str, str]]:
+    """Mentions of known names outside the entities ``found``."""
+    either = lambda names: "|".join(map(re.escape, sorted(names))) or "(?!)"
+    known = re.compile(rf"(?<!\w)(?:(?:({either(given)}) )?({either(family)})|({either(given)}))(?!\w)")
+    for start, end in zip([0, *(f[1] for f in found)], [*(f[0] for f in found), len(text)]):
+        for m in known.finditer(text, start, end):
+            names = given.get(m[1] or m[3]), family.get(m[2])
+            yield m.start(), m.end(), "person", "\n".join(filter(None, names))
+
+
+def keyed(kind: str, plain: str) -> list[tuple[str, str]]:
+    """Kind and plain form of the values that get surrogates of their own: each name of a person, or the entity."""
+    return [tuple(name.split(" ", 1)) for name in plain.split("\n")] if kind == "person" else [(kind, plain)]
 
 
 def surrogate(kind: str, plain: str, key: str, attempt: int = 0) -> str:
@@ -83,11 +111,14 @@ def surrogate(kind: str, plain: str, key: str, attempt: int = 0) -> str:
         stream, got = divmod(stream, n)
         return got
 
-    if kind == "person":
-        gender, script, name = plain.split(" ", 2)
-        given, parts = GIVEN[gender, script].split(), SYLLABLES[script].split()
-        family = "".join(parts[draw(len(parts))] for _ in range(4 + extra)).capitalize()
-        return " ".join([given[draw(len(given))], family][-len(name.split()):])
+    if kind in ("given", "family"):
+        *gender, script, _ = plain.split(" ")
+        parts = SYLLABLES[script].split()
+        syllables = lambda n: "".join(parts[draw(len(parts))] for _ in range(n))
+        if kind == "family":
+            return syllables(4 + extra).capitalize()
+        names = GIVEN[gender[0], script].split()
+        return names[draw(len(names))] + syllables(attempt and attempt + 1)
     if kind == "ip":
         return ".".join(str(1 + draw(254)) for _ in range(4 + extra))
     hexadecimal = kind == "secret" and re.fullmatch("[0-9a-f]+", plain)
@@ -137,7 +168,7 @@ def retries(texts: DataFrame, key: str) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(i, k, p) for i, t in zip(batch.column("text_id").to_pylist(), batch.column("text"))
-                     for k, p in {(k, p) for _, _, k, p in entities(t.as_py())}]
+                     for k, p in {n for _, _, *e in entities(t.as_py()) for n in keyed(*e)}]
             yield pa.RecordBatch.from_pylist([dict(zip(("text_id", "kind", "plain"), f)) for f in found],
                                              pa.schema([("text_id", pa.int64()), ("kind", pa.string()), ("plain", pa.string())]))
 
@@ -187,7 +218,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
                 tries = {(a["kind"], a["plain"]): a["attempt"] for a in attempts or ()}
                 count = 0
                 for start, end, kind, plain in entities(text):
-                    other = surrogate(kind, plain, key, tries.get((kind, plain), 0))
+                    other = " ".join(surrogate(*name, key, tries.get(name, 0)) for name in keyed(kind, plain))
                     parts += [text[at:start], written(text[start:end], kind, other)]
                     at, count = end, count + 1
                 out.append("".join([*parts, text[at:]]) if count else text)
