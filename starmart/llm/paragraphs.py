@@ -1,4 +1,8 @@
-"""Passages repeated across documents: MinHash bands over paragraphs, checked by exact similarity."""
+"""Passages repeated across documents.
+
+Whole lines are compared by MinHash bands and exact similarity.  Runs of equal words are
+found wherever they begin and end, within a line or over several.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components
@@ -112,8 +116,76 @@ def near_paragraphs(paragraphs: DataFrame, least: float = LEAST_SIMILARITY) -> D
     return groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)
 
 
+def shared_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every run of ``min_words`` words that occurs again: ``key``, ``at`` (its first word), ``start`` and ``stop`` in bytes, ``hash``.
+
+    Some single runs are returned too.  Of all shorter runs, the one with the smallest hash in
+    each stretch of ``min_words`` is looked up first, so that only the surroundings of repeated ones move.
+    """
+    short = max(1, min_words // 2)
+    reach = min_words - short + 1
+
+    def words(data: np.ndarray, offsets: np.ndarray, size: int):
+        starts, ends = spans(~SPACE[data], offsets)
+        doc = np.searchsorted(offsets, starts, "right") - 1
+        at, found = windows(hashes(data, starts, ends), doc, size)
+        return starts, ends, doc[at], at, found, np.searchsorted(starts, offsets)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in slices(batch):
+                _, _, doc, at, found, base = words(data, offsets, short)
+                if len(found) >= reach:
+                    least = np.lib.stride_tricks.sliding_window_view(found, reach).argmin(1)
+                    chosen = np.unique(least + np.arange(len(least)))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("text_id").take(pa.array(doc[chosen] + first)), pa.array((at - base[doc])[chosen]),
+                         pa.array(found[chosen].view(np.int64))], ["text_id", "at", "hash"])
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in slices(batch):
+                starts, ends, doc, at, found, base = words(data, offsets, min_words)
+                places = batch.column("places").slice(first, last - first)
+                spots = places.flatten().to_numpy() + np.repeat(base[:-1], places.value_lengths().to_numpy())
+                change = np.bincount(np.maximum(spots - reach + 1, 0), minlength=len(starts) + 1)
+                near = np.cumsum(change - np.bincount(spots + 1, minlength=len(starts) + 1))[at] > 0
+                doc, at, found = doc[near], at[near], found[near]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key").take(pa.array(doc + first)), pa.array(at - base[doc]), pa.array(starts[at] - offsets[doc]),
+                     pa.array(ends[at + min_words - 1] - offsets[doc]), pa.array(found.view(np.int64))],
+                    ["key", "at", "start", "stop", "hash"])
+
+    texts = docs.select("key", "text", F.xxhash64("text").alias("text_id"))
+    sampled = stored(texts.select("text_id", "text").mapInArrow(sample, "text_id long, at long, hash long"), "samples")
+    again = sampled.groupBy("hash").count().where("count > 1").select("hash")
+    places = sampled.join(again, "hash").groupBy("text_id").agg(F.collect_set("at").alias("places"))
+    kind = docs.schema["key"].dataType.simpleString()
+    return texts.join(places, "text_id").select("key", "text", "places").mapInArrow(
+        around, f"key {kind}, at long, start long, stop long, hash long")
+
+
+def repeated_runs(docs: DataFrame, lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Passages of equal words outside the repeated ``lines``, in the columns of ``repeated_passages``."""
+    runs = stored(shared_runs(docs, min_words), "runs")
+    place = F.struct(F.col("key").isNull(), "key", "at")
+    firsts = runs.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Runs that start at successive words of the first occurrence are one passage.
+    order = F.dense_rank().over(Window.partitionBy("first.key").orderBy("first.at"))
+    firsts = firsts.select("hash", "first", F.xxhash64("first.key", F.col("first.at") - order).alias("passage"))
+    taken = lines.groupBy(F.col("key").alias("of")).agg(F.collect_list(F.struct("start", "length")).alias("taken"))
+    placed = (runs.join(firsts, "hash").withColumn("removed", place != F.col("first"))
+              .join(taken, F.col("key").eqNullSafe(F.col("of")), "left")
+              .where("taken is null or not exists(taken, t -> t.start < stop and t.start + t.length > start)"))
+    order = F.dense_rank().over(Window.partitionBy("key", "passage", "removed").orderBy("at"))
+    return (placed.withColumn("run", F.col("at") - order).groupBy("key", "passage", "removed", "run")
+            .agg(F.min("start").alias("start"), (F.max("stop") - F.min("start")).alias("length"),
+                 (F.max("at") - F.min("at") + min_words).alias("words"))
+            .select("key", "start", "length", "words", "passage", "removed"))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, least: float = LEAST_SIMILARITY) -> DataFrame:
-    """Every passage that occurs again, in the same or another document, up to small changes.
+    """Every line of ``min_words`` words or more that occurs again, in the same or another document, up to small changes.
 
     ``docs`` has ``key`` and ``text``.  One row per occurrence: ``key``, ``start`` and ``length`` in
     UTF-8 bytes, ``words``, ``passage`` (its class) and ``removed``, false for the first occurrence by
@@ -127,3 +199,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, least: float
     firsts = placed.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     return placed.join(firsts, "passage").select("key", "start", "length", "words", "passage",
                                                  (place != F.col("first")).alias("removed"))
+
+
+def all_repeats(docs: DataFrame, min_words: int = MIN_WORDS, least: float = LEAST_SIMILARITY) -> DataFrame:
+    """Repeated lines, and all other runs of ``min_words`` equal words or more that occur again, in the columns of ``repeated_passages``."""
+    lines = stored(repeated_passages(docs, min_words, least), "lines")
+    return lines.union(repeated_runs(docs, lines, min_words))

@@ -88,7 +88,7 @@ def identify_languages(spark: SparkSession, base_path: str) -> DataFrame:
 
 def find_repeated_passages(spark: SparkSession, base_path: str) -> DataFrame:
     """Every occurrence of a passage of fifty words or more that documents repeat."""
-    return (paragraphs.repeated_passages(_texts(_read(spark, base_path, "documents")))
+    return (paragraphs.all_repeats(_texts(_read(spark, base_path, "documents")))
             .withColumnRenamed("key", "doc_id"))
 
 

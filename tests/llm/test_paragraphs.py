@@ -1,6 +1,6 @@
 import random
 
-from starmart.llm.paragraphs import near_paragraphs, repeated_passages, tuned_bands
+from starmart.llm.paragraphs import all_repeats, near_paragraphs, repeated_passages, tuned_bands
 
 
 def shingles(words):
@@ -39,6 +39,20 @@ def test_repeats_equal_brute_force(spark):
         assert text.split() == lines[r.key]
 
 
+def test_runs_within_and_across_lines(spark):
+    rng = random.Random(3)
+    some = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    run, short = some(64), some(49)
+    docs = [(1, " ".join(some(200) + run + some(150))), (2, " ".join(some(90) + run + some(300) + short)),
+            (3, " ".join(some(9)) + "\n" + "\n".join(" ".join(run[i:i + 8]) for i in range(0, 64, 8)) + "\n" + " ".join(some(20))),
+            (4, " ".join(some(70) + short + some(70)))]
+    got = all_repeats(spark.createDataFrame(docs, "key long, text string")).collect()
+    assert sorted((r.key, r.words, r.removed) for r in got) == [(1, 64, False), (2, 64, True), (3, 64, True)]
+    assert len({r.passage for r in got}) == 1
+    assert all(dict(docs)[r.key].encode()[r.start:r.start + r.length].decode().split() == run for r in got)
+    assert all_repeats(spark.createDataFrame([(1, None), (None, "")], "key long, text string")).count() == 0
+
+
 def test_bands_reach_the_recall():
     bands, rows = tuned_bands(0.8)
     assert bands * rows <= 96 and 1 - (1 - 0.8 ** rows) ** bands >= 0.999
