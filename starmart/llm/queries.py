@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (language, mixing, packing, paragraphs, pii, quality_classifier, quality_rules, simhash,
-                          toxicity, vectors)
+from starmart.llm import (language, mixing, packing, paragraphs, phrases, pii, quality_classifier, quality_rules,
+                          simhash, toxicity, vectors)
 from starmart.llm.samples import held_out
 from starmart.llm.storage import source_key
 
@@ -98,6 +98,11 @@ def group_vectors(spark: SparkSession, base_path: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def find_phrases(spark: SparkSession, base_path: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return phrases.mine_phrases(_read(spark, base_path, "documents").select("text", "lang"))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").alias("key"), "text")
 
