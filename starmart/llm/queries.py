@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (language, mixing, packing, paragraphs, phrases, pii, quality_classifier, quality_rules,
-                          simhash, toxicity, vectors)
+from starmart.llm import (chat, language, mixing, packing, paragraphs, phrases, pii, quality_classifier,
+                          quality_rules, repair, simhash, toxicity, vectors)
 from starmart.llm.samples import held_out
 from starmart.llm.storage import source_key
 
@@ -103,6 +103,34 @@ def find_phrases(spark: SparkSession, base_path: str) -> DataFrame:
     return phrases.mine_phrases(_read(spark, base_path, "documents").select("text", "lang"))
 
 
+def check_formatting(turns: DataFrame) -> DataFrame:
+    """Digests of what every conversation holds after formatting, read back from its tokens.
+
+    ``turns_sha256`` covers role and text of each turn, a line feed after each, and
+    ``loss_sha256`` the text that a model learns from.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    back = chat.read_back(chat.format_conversations(turns, tokenizer), tokenizer)
+    line = lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))
+    learned = F.array_join("learned", "")
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(F.array_join(F.transform("turns", line), ""), 256).alias("turns_sha256"),
+                       F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                       F.length("text").cast("long").alias("formatted_chars"))
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, edits and a digest of the repaired turns for every ``conv_id`` of ``conversations``, rows left or not."""
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    line = lambda t: F.concat_ws(":", t["role"], t["text"])
+    found = repair.repair_conversations(turns).withColumnRenamed("conv_id", "id")
+    return (conversations.select("conv_id").distinct().join(found, F.col("conv_id").eqNullSafe(F.col("id")), "left")
+            .select("conv_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts),
+                    F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.sha2(F.coalesce(F.array_join(F.transform("turns", line), "\n"), F.lit("")), 256)
+                    .alias("repaired_sha256")))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").alias("key"), "text")
 
