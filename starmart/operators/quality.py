@@ -1,9 +1,9 @@
 """Data-quality checks: each check is a query whose rows are the failures.
 
 Generic checks take column names and return the failing rows.  ``run_checks``
-evaluates many checks together: checks over the same table are fused into one
-aggregate with one conditional count per check, and the per-table results are
-unioned, so a suite costs one pass per table instead of one job per check.
+evaluates many checks together: each table yields the keys and failing rows of all of its
+checks in one pass, and one aggregation counts them, so a suite costs one read per table and
+one shuffle instead of a job per check.
 """
 
 from __future__ import annotations
@@ -124,25 +124,43 @@ def source_freshness(df: DataFrame, loaded_at: str, as_of, warn_hours: float,
 
 @dataclass
 class Check:
-    """One declared check: ``measure`` aggregates ``frame`` into a failure count.
+    """One declared check, as entries of keys or as a query.
 
-    Row-level checks use ``Check.rows``; checks defined by a failing-row query use
-    ``Check.query``.  Checks sharing a ``frame`` object are fused into one pass.
+    ``entries`` are (frame, key, found): a row with a key fails by itself where ``found`` is false,
+    unless another entry holds the same key as found, and fails if its key repeats where
+    ``found`` is null.  All entries of a suite share one aggregation.  A check without entries
+    aggregates ``frame`` by ``measure`` on its own.
     """
 
     name: str
-    frame: DataFrame
-    measure: Column
+    frame: DataFrame | None = None
+    measure: Column | None = None
     severity: str = "error"
     meta: dict = field(default_factory=dict)
+    entries: list[tuple[DataFrame, Column | str, bool | None]] = field(default_factory=list)
 
     @classmethod
     def rows(cls, name: str, frame: DataFrame, failing, severity: str = "error",
              where=None, **meta) -> "Check":
-        cond = F.coalesce(_c(failing), F.lit(False))
-        if where is not None:
-            cond = cond & F.coalesce(_c(where), F.lit(False))
-        return cls(name, frame, F.count_if(cond), severity, meta)
+        """Counts the rows where ``failing``, a column or SQL text, holds."""
+        if isinstance(failing, str) and where is None:
+            key = f"CASE WHEN {failing} THEN '' END"
+        else:
+            key = F.when(_c(failing) if where is None else _c(failing) & _c(where), "")
+        return cls(name, severity=severity, meta=meta, entries=[(frame, key, False)])
+
+    @classmethod
+    def unique(cls, name: str, frame: DataFrame, col, severity: str = "error", **meta) -> "Check":
+        """Counts the rows that share a value of ``col``, nulls aside, or of several columns, nulls included."""
+        key = _text(col) if isinstance(col, str) else F.to_json(F.struct(*col), {"ignoreNullFields": "false"})
+        return cls(name, severity=severity, meta=meta, entries=[(frame, key, None)])
+
+    @classmethod
+    def relationships(cls, name: str, child: DataFrame, col: str, parent: DataFrame, field_: str,
+                      severity: str = "error", **meta) -> "Check":
+        """Counts the child rows whose key, if not null, no parent row has."""
+        return cls(name, severity=severity, meta=meta,
+                   entries=[(child, _text(col), False), (parent, _text(field_), True)])
 
     @classmethod
     def query(cls, name: str, failing_rows: DataFrame, severity: str = "error",
@@ -151,31 +169,64 @@ class Check:
         return cls(name, failing_rows, m, severity, meta)
 
 
+def _text(column: str) -> str:
+    return f"CAST(`{column}` AS STRING)"
+
+
+def _failures_by_key(checks: list[Check]) -> DataFrame:
+    """``_order`` (the check's number) and ``failures`` of checks with entries that have any.
+
+    Each table is read once and yields the keys of all of its checks, which are counted
+    together; a key held by many rows is combined before the shuffle.
+    """
+    tables: dict[int, tuple[DataFrame, list[str], list[Column]]] = {}
+    for i, c in enumerate(checks):
+        for frame, key, found in c.entries:
+            _, entries, columns = tables.setdefault(id(frame), (frame, [], []))
+            if not isinstance(key, str):
+                columns.append(key.alias(f"_key{i}"))
+                key = f"_key{i}"
+            # As text, since hundreds of column objects would take longer than the count.
+            found = "NULL" if found is None else str(found)
+            entries.append(f"struct({i} AS check, {key} AS key, CAST({found} AS BOOLEAN) AS found)")
+    keys = reduce(DataFrame.union, [
+        (frame.select("*", *columns) if columns else frame)
+        .selectExpr(f"inline(filter(array({', '.join(entries)}), e -> e.key IS NOT NULL))")
+        for frame, entries, columns in tables.values()])
+    per_key = keys.groupBy("check", "key").agg(
+        F.max("found").alias("found"), F.count_if(~F.coalesce("found", F.lit(False))).alias("rows"))
+    failing = F.when(F.col("found").isNull(), F.col("rows") > 1).otherwise(~F.col("found"))
+    return per_key.where(failing).groupBy(F.col("check").alias("_order")).agg(F.sum("rows").alias("failures"))
+
+
 def run_checks(checks: list[Check], extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per check: check_name, severity, failures, status (pass or severity).
 
-    Checks are grouped by the identity of their frame; each group is a single
-    aggregate (one Spark pass), and the groups are unioned into one result.
+    Checks on keys and rows share one aggregation over all tables; of the others,
+    those on the same frame share one pass.
     """
     for c in checks:
         if c.severity not in SEVERITIES:
             raise ValueError(f"unknown severity {c.severity!r} for {c.name}")
-    groups: dict[int, list[tuple[int, Check]]] = {}
+    queries: dict[int, list[tuple[int, Check]]] = {}
     for i, c in enumerate(checks):
-        groups.setdefault(id(c.frame), []).append((i, c))
+        if not c.entries:
+            queries.setdefault(id(c.frame), []).append((i, c))
     parts = []
-    for members in groups.values():
-        frame = members[0][1].frame
-        agg = frame.agg(*[c.measure.cast("bigint").alias(f"_m{i}") for i, c in members])
-        rows = [F.struct(F.lit(i).alias("_order"), F.lit(c.name).alias("check_name"),
-                         F.lit(c.severity).alias("severity"),
-                         F.coalesce(F.col(f"_m{i}"), F.lit(0).cast("bigint")).alias("failures"),
-                         *[F.lit(c.meta.get(k)).cast("string").alias(k) for k in extra_cols])
-                for i, c in members]
-        parts.append(agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
-    out = reduce(lambda a, b: a.unionByName(b), parts)
-    return (out.withColumn("status", F.when(F.col("failures") == 0, "pass")
-                           .otherwise(F.col("severity")))
+    for members in queries.values():
+        agg = members[0][1].frame.agg(*[c.measure.cast("bigint").alias(f"_m{i}") for i, c in members])
+        parts.append(agg.selectExpr("inline(array({}))".format(
+            ", ".join(f"struct({i} AS _order, _m{i} AS failures)" for i, _ in members))))
+    if any(c.entries for c in checks):
+        parts.append(_failures_by_key(checks))
+    found = reduce(DataFrame.union, parts)
+    listed = found.sparkSession.createDataFrame(
+        [(i, c.name, c.severity, *(c.meta.get(k) for k in extra_cols)) for i, c in enumerate(checks)],
+        ", ".join(["_order int, check_name string, severity string", *(f"{k} string" for k in extra_cols)]))
+    failures = F.coalesce("failures", F.lit(0).cast("bigint"))
+    return (listed.join(found, "_order", "left")
+            .select("_order", "check_name", "severity", failures.alias("failures"), *extra_cols,
+                    F.when(failures == 0, "pass").otherwise(F.col("severity")).alias("status"))
             .orderBy("_order").drop("_order"))
 
 

@@ -10,8 +10,10 @@ together with window functions over one shuffle on the entity key:
 
 * check strategy: a version opens when the key was absent from the previous
   accepted batch (new or returning key) or a tracked column differs from its
-  previous row (compared raw, null-safe).  A change closes the old version at the
-  new row's stamp; absence from an accepted batch closes it at that batch's time.
+  previous row (compared raw, null-safe).  A change closes the old version where the
+  new one starts; absence from an accepted batch closes it at that batch's time.
+  A version starts at its row's stamp, or at the batch's time where the stamp would
+  lie after the batch, before the key's last close or not after the version it ends.
 * timestamp strategy: a version opens when the row's stamp is later than every
   earlier stamp of the key; absence never closes anything.
 
@@ -111,12 +113,15 @@ def _replay_frame(extracts: DataFrame, key: str, batch_col: str, stamp_col: str,
             F.lit(True).alias("_pseudo"), F.col("valid_from").alias("_valid_from"),
             F.col("version_id").alias("_version_id"),
             F.col("version_updated_at").alias("_version_updated_at"))
-        known = history.select(key).distinct().withColumn("_seen_before", F.lit(True))
+        known = history.groupBy(key).agg(
+            F.lit(True).alias("_seen_before"),
+            F.max(F.when(F.col("valid_to") != ts_literal(END_OF_TIME), F.col("valid_to"))).alias("_closed_before"))
         live = live.unionByName(pseudo).join(known, key, "left").fillna(
             {"_seen_before": False})
         closed = history.filter(F.col("valid_to") != ts_literal(END_OF_TIME))
     else:
-        live = live.withColumn("_seen_before", F.lit(False))
+        live = live.withColumns({"_seen_before": F.lit(False),
+                                 "_closed_before": F.lit(None).cast("timestamp_ntz")})
     return live, cal, source_cols, closed
 
 
@@ -152,14 +157,42 @@ def _finish(events: DataFrame, key: str, batch_col: str, source_cols, cal: DataF
     zero = F.lit(0).cast("bigint")
     summary = (cal.filter(F.col("source_rows") > 0).select(batch_col, "accepted", "source_rows")
                .join(opened, batch_col, "left").join(closes, batch_col, "left")
-               .select(batch_col, "accepted",
+               .select(batch_col, "accepted", F.col("source_rows").cast("bigint").alias("source_rows"),
                        *[F.when(F.col("accepted"), F.coalesce(F.col(c).cast("bigint"), zero))
                          .otherwise(zero).alias(c)
-                         for c in ("source_rows", "new_keys", "changed_keys",
-                                   "returned_keys", "closed_missing")]))
+                         for c in ("new_keys", "changed_keys", "returned_keys", "closed_missing")]))
     return SnapshotResult(history=history, summary=summary, events=events)
 
 
+def _start_times(events: DataFrame, key: str, batch_col: str) -> DataFrame:
+    """Set ``_valid_from`` of every opened version, so that no two versions of a key overlap.
+
+    Whether a change may start at its stamp depends on where the version before it
+    started: at its own stamp or at its batch.  A stamp after the previous version's
+    batch is always late enough and one not after the previous stamp never is; in
+    between, it is if the previous version started at its stamp.  So each start follows
+    from the last one that is certain, and one ordered window finds them all.
+    """
+    w = Window.partitionBy(key).orderBy(batch_col)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    opened = F.when(F.col("_opens"), F.struct(F.col("_valid_from").alias("stamp"), F.col(batch_col).alias("batch")))
+    stamp, before = F.col("_valid_from"), F.col("_before")
+    last_close = F.coalesce(F.lag("_run_end_close").over(w), "_closed_before")
+    certain = (F.when(~F.col("_opens"), F.lit(None))
+               .when(F.col("_pseudo"), True)
+               .when(stamp.isNull() | (stamp > F.col(batch_col)), False)
+               .when(~F.col("_is_change"), F.coalesce(stamp >= F.col("_last_close"), F.lit(True)))
+               .when(stamp > before["batch"], True)
+               .when(F.coalesce(stamp <= before["stamp"], F.lit(False)), False))
+    at_stamp = F.last("_certain", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    start = F.when(at_stamp, stamp).otherwise(F.col(batch_col))
+    return (events.withColumns({"_before": F.last(opened, ignorenulls=True).over(earlier), "_last_close": last_close})
+            .withColumn("_certain", certain)
+            .withColumn("_valid_from", start)
+            .withColumn("_version_updated_at", F.when(F.col("_pseudo"), F.col("_version_updated_at"))
+                        .otherwise(F.col("_valid_from"))))
+
+
 def snapshot_check(extracts: DataFrame, key: str, check_cols, stamp_col: str = "_loaded_at",
                    batch_col: str = "extract_ts", history: DataFrame | None = None,
                    last_batch=None, hard_deletes: str = "invalidate",
@@ -200,7 +233,8 @@ def snapshot_check(extracts: DataFrame, key: str, check_cols, stamp_col: str = "
                                  F.col("_next_batch")))
               .withColumn("_run_close", F.first("_run_end_close", ignorenulls=True).over(
                   w.rowsBetween(Window.currentRow, Window.unboundedFollowing))))
-    return _finish(events, key, batch_col, source_cols, cal, closed, end_of_time, with_batches)
+    return _finish(_start_times(events, key, batch_col), key, batch_col, source_cols, cal, closed, end_of_time,
+                   with_batches)
 
 
 def snapshot_timestamp(extracts: DataFrame, key: str, updated_at: str = "updated_at",

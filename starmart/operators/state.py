@@ -35,6 +35,18 @@ def latest_state(log: DataFrame, key: str, loaded_col: str = "_loaded_at",
             .select(*log.columns))
 
 
+def landing_spans(log: DataFrame, key: str, loaded_col: str = "_loaded_at") -> DataFrame:
+    """Every landing with ``_until``: when the next landing of its key took its place, null if none did.
+
+    At any moment a key's state is the landing with ``loaded_col <= moment < _until``, the same
+    row that ``latest_state`` picks, so states at moments that differ from row to row
+    take one pass.
+    """
+    others = [c for c in log.columns if c not in (key, loaded_col)]
+    w = Window.partitionBy(key).orderBy(F.col(loaded_col), *[F.col(c).desc_nulls_last() for c in others])
+    return log.filter(F.col(key).isNotNull()).withColumn("_until", F.lead(loaded_col).over(w))
+
+
 def latest_batch(stacked: DataFrame, batch_col: str = "extract_ts") -> DataFrame:
     """Rows of the newest batch in a table of stacked full extracts (repeats kept).
 

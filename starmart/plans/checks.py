@@ -200,8 +200,7 @@ def source_checks(src: SourceView) -> list[q.Check]:
              ("order_header", src.headers, "order_id"), ("order_line", src.lines, "order_line_id"))
     checks: list[q.Check] = []
     for name, df, key in keyed:
-        dup = q.check_unique(df, key)
-        checks.append(q.Check.query(f"{name}.{key}.unique", dup, count_col="occurrences"))
+        checks.append(q.Check.unique(f"{name}.{key}.unique", df, key))
         checks.append(q.Check.rows(f"{name}.{key}.not_null", df, F.col(key).isNull()))
     checks.append(q.Check.rows("truck.updated_at.not_null", src.trucks,
                                F.col("updated_at").isNull()))
@@ -217,8 +216,7 @@ def source_checks(src: SourceView) -> list[q.Check]:
             ("order_line.menu_item_id.relationships", "error", src.lines, "menu_item_id",
              src.menu, "menu_item_id"))
     for name, sev, child, col, parent, pcol in rels:
-        missing = q.check_relationships(child, col, parent, pcol)
-        checks.append(q.Check.query(name, missing, severity=sev, count_col="child_rows"))
+        checks.append(q.Check.relationships(name, child, col, parent, pcol, sev))
     return checks
 
 

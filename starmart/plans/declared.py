@@ -2,7 +2,7 @@
 
 Declarations are plain data, ``(layer, table, column, test, argument, severity,
 scope)``; ``declared_checks`` turns them into ``Check`` objects over the tables of
-one ``SalesMart``, and ``run_checks`` fuses all checks on a table into one pass.
+one ``SalesMart``, and ``run_checks`` counts nearly all of them in one aggregation.
 """
 
 from __future__ import annotations
@@ -243,26 +243,24 @@ def declared_checks(m: SalesMart) -> list[q.Check]:
         name = f"{table}.{col}.{test}" if col else f"{table}.{test}"
         meta = {"layer": layer, "table_name": table}
         if test == "unique":
-            out.append(q.Check.query(name, q.check_unique(frame, col), sev, "occurrences", **meta))
+            out.append(q.Check.unique(name, frame, col, sev, **meta))
         elif test == "not_null":
-            out.append(q.Check.rows(name, frame, F.col(col).isNull(), sev, **meta))
+            out.append(q.Check.rows(name, frame, f"{col} IS NULL", sev, **meta))
         elif test == "accepted_values":
-            out.append(q.Check.rows(name, frame, F.col(col).isNotNull() & ~F.col(col).isin(*arg),
-                                    sev, **meta))
+            accepted = ", ".join(f"'{value}'" for value in arg)
+            out.append(q.Check.rows(name, frame, f"{col} NOT IN ({accepted})", sev, **meta))
         elif test == "not_negative":
-            out.append(q.Check.rows(name, frame, F.col(col) < 0, sev, **meta))
+            out.append(q.Check.rows(name, frame, f"{col} < 0", sev, **meta))
         elif test == "relationships":
             parent, field_ = arg
-            out.append(q.Check.query(name, q.check_relationships(frame, col, t[parent], field_),
-                                     sev, "child_rows", **meta))
+            out.append(q.Check.relationships(name, frame, col, t[parent], field_, sev, **meta))
         elif test == "scd2_no_overlapping_versions":
             out.append(q.Check.query(name, q.check_scd2_no_overlap(frame, arg), sev, **meta))
         elif test == "scd2_exactly_one_current":
             scoped = frame if scope is None else frame.filter(F.expr(scope))
             out.append(q.Check.query(name, q.check_scd2_one_current(scoped, arg), sev, **meta))
         elif test == "unique_combination_of_columns":
-            out.append(q.Check.query(name, q.check_unique_combination(frame, list(arg)), sev,
-                                     "duplicate_row_count", **meta))
+            out.append(q.Check.unique(name, frame, arg, sev, **meta))
         else:
             raise ValueError(f"unknown test {test}")
     singular = {

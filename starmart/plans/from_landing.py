@@ -8,14 +8,17 @@ returns a lazy DataFrame with the published columns.  Optional parameters
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import ts_literal
+from starmart.operators.scd import SnapshotStore
 from starmart.plans import history as hist
 from starmart.plans import marts, reports, staging
 from starmart.plans.mart import SalesMart
+from starmart.session import home_path, scratch_path
 from starmart.sources.tables import Landing
 
 
@@ -43,17 +46,43 @@ def stg_trucks(spark: SparkSession, path: str) -> DataFrame:
 
 # -- history
 
+def _customer_store(spark: SparkSession, path: str) -> SnapshotStore:
+    """The stored customer history of a landing folder, brought up to its newest extract."""
+    store = SnapshotStore(spark, home_path(spark, "customer_history", path), hist.customer_snapshot)
+    store.apply(Landing.from_path(spark, path).raw_customer)
+    return store
+
+
+def _truck_store(spark: SparkSession, path: str) -> SnapshotStore:
+    store = SnapshotStore(spark, home_path(spark, "truck_history", path), hist.truck_snapshot)
+    store.apply(Landing.from_path(spark, path).raw_truck)
+    return store
+
+
 def snapshot_customer_history(spark: SparkSession, path: str) -> DataFrame:
-    return _mart(spark, path).customer_history
+    return _customer_store(spark, path).current()[0]
 
 
 def snapshot_truck_history(spark: SparkSession, path: str) -> DataFrame:
-    return _mart(spark, path).truck_history
+    return _truck_store(spark, path).current()[0]
 
 
 def snapshot_run_summary(spark: SparkSession, path: str) -> DataFrame:
-    land = Landing.from_path(spark, path)
-    return hist.snapshot_run_summary(land.raw_customer, land.raw_truck)
+    """What each extract changed, from the run logs of both stored histories."""
+    logs = {"customer": _customer_store(spark, path).run_log(), "truck": _truck_store(spark, path).run_log()}
+    return reduce(DataFrame.union, [log.select(F.lit(entity).alias("entity"), *hist.SUMMARY_COLUMNS)
+                                    for entity, log in logs.items()])
+
+
+def snapshot_truck_run_log(spark: SparkSession, path: str, split=dt.datetime(2026, 3, 6, 6),
+                           root: str | None = None) -> DataFrame:
+    """The run log after two runs over overlapping extracts: up to ``split``, then all of them."""
+    trucks = Landing.from_path(spark, path).raw_truck
+    store = SnapshotStore(spark, root or scratch_path(spark, "truck-runs"), hist.truck_snapshot)
+    for extracts in (hist.extracts_until(trucks, split), trucks):
+        store.apply(extracts)
+    return store.run_log().select(F.col("run_seq").alias("run_number"), "extract_ts", "accepted", "source_rows",
+                                  "new_keys", "changed_keys")
 
 
 def customer_state_as_of(spark: SparkSession, path: str,
@@ -182,6 +211,12 @@ def truck_version_history(spark: SparkSession, path: str) -> DataFrame:
     return reports.version_history(_mart(spark, path).dim_truck_history, "truck_id")
 
 
+def closed_day_restatement(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue of each business day as first reported and as it is now, with what changed it."""
+    land = Landing.from_path(spark, path)
+    return reports.closed_day_restatement(land.raw_order_header, land.raw_order_line)
+
+
 def source_summary(spark: SparkSession, path: str, customer_id=None) -> DataFrame:
     m = _mart(spark, path)
     return reports.source_summary(m.landing.raw_customer, m.landing.raw_truck, m.headers, m.lines,
@@ -377,7 +412,6 @@ def load_lookup_tables(spark: SparkSession, path: str) -> DataFrame:
 
 def store_check_failures(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
     from starmart.plans import checks
-    from starmart.session import home_path
     from starmart.sources.sinks import store_failures
     failures = checks.check_line_attribution(_mart(spark, path).fct_order_lines)
     return store_failures(failures, location or home_path(spark, "audit_line_attribution", path))
@@ -385,16 +419,29 @@ def store_check_failures(spark: SparkSession, path: str, location: str | None =
 
 def publish_if_clean(spark: SparkSession, path: str, target_root: str | None = None) -> DataFrame:
     from starmart.plans.publish import publish_if_clean as gate
-    from starmart.session import home_path
     root = target_root or home_path(spark, "published", path)
     return gate(_mart(spark, path).materialize(), root, run_log=f"{root}/check_results")
 
 
 def daily_mart_run(spark: SparkSession, path: str, run_root: str | None = None) -> DataFrame:
     from starmart.plans.daily import daily_mart_run as run
-    from starmart.session import home_path
     return run(spark, path, run_root or home_path(spark, "daily_run", path))
 
 
+def quarantine_bad_orders(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Orders set aside for faults in their source rows; the facts are built from the others."""
+    from starmart.plans.quarantine import quarantine
+    return quarantine(_mart(spark, path), root or home_path(spark, "quarantine", path))
+
+
+def daily_run_publish_report(spark: SparkSession, path: str, area: str = "clean", run_root: str | None = None,
+                             run_times=tuple(dt.datetime(2026, 3, day, 8) for day in (2, 3, 4))) -> DataFrame:
+    """The reports of consecutive daily runs that start from nothing, over a landing area without faults."""
+    from starmart.plans.daily import daily_run
+    land, root = Landing.from_path(spark, path, area), run_root or scratch_path(spark, "daily-runs")
+    reports = [daily_run(spark, land, root, run_ts) for run_ts in run_times]
+    return reduce(DataFrame.union, reports)
+
+
 def order_line_detail(spark: SparkSession, path: str, order_ids=None) -> DataFrame:
     return reports.order_line_detail(_mart(spark, path).fct_order_lines, order_ids)

@@ -12,6 +12,9 @@ from starmart.operators.scd import SnapshotResult, snapshot_check, snapshot_time
 # carried as they were when the version opened.
 CUSTOMER_TRACKED = ("city", "postal_code", "loyalty_tier", "email", "marketing_opt_in")
 
+SUMMARY_COLUMNS = ("extract_ts", "accepted", "source_rows", "new_keys", "changed_keys", "returned_keys",
+                   "closed_missing")
+
 
 def customer_snapshot(raw_customer: DataFrame, history: DataFrame | None = None,
                       last_batch=None, with_batches: bool = False) -> SnapshotResult:
@@ -31,12 +34,3 @@ def truck_snapshot(raw_truck: DataFrame, history: DataFrame | None = None,
 def extracts_until(stacked: DataFrame, cutoff) -> DataFrame:
     """The extracts landed at or before ``cutoff`` (history known at that time)."""
     return stacked.filter(F.col("extract_ts") <= ts_literal(cutoff))
-
-
-def snapshot_run_summary(raw_customer: DataFrame, raw_truck: DataFrame) -> DataFrame:
-    """Per entity and extract: accepted flag and how many versions opened or closed."""
-    c = customer_snapshot(raw_customer).summary.withColumn("entity", F.lit("customer"))
-    t = truck_snapshot(raw_truck).summary.withColumn("entity", F.lit("truck"))
-    cols = ["entity", "extract_ts", "accepted", "source_rows", "new_keys", "changed_keys",
-            "returned_keys", "closed_missing"]
-    return c.select(*cols).unionByName(t.select(*cols))

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import date_boundaries
-from starmart.operators.state import latest_batch
-
+from starmart.functions import clean_upper, date_boundaries
+from starmart.operators.state import landing_spans, latest_batch
+from starmart.plans.staging import line_gross_revenue
 
 
 def _zero():
@@ -271,3 +271,38 @@ def version_history(dim_history: DataFrame, key: str, keys=None) -> DataFrame:
     if keys is not None:
         dim_history = dim_history.filter(F.col(key).isin(*list(keys)))
     return dim_history.orderBy(key, "version_number")
+
+
+def closed_day_restatement(header_log: DataFrame, line_log: DataFrame, closing_hour: int = 6) -> DataFrame:
+    """Per business day, the revenue reported the next morning and what has changed it since.
+
+    A day is first reported at ``closing_hour`` on the day after it; an order belongs to the
+    day of its newest landing.  Revenue first reported plus late orders plus restatements
+    less cancellations is today's revenue.
+    """
+    spans = landing_spans(header_log, "order_id")
+    newest = F.max(F.when(F.col("_until").isNull(), F.struct("order_ts"))).over(Window.partitionBy("order_id"))
+    report_at = F.to_date("order_ts").cast("timestamp_ntz") + F.make_dt_interval(F.lit(1), F.lit(closing_hour))
+    status = clean_upper("order_status")
+    kept = status.isNotNull() & (status != "CANCELLED")
+    at_close = (F.col("_loaded_at") <= F.col("_close")) & F.coalesce(F.col("_close") < F.col("_until"), F.lit(True))
+    orders = (spans.withColumn("_kept", kept).withColumn("order_ts", newest["order_ts"])
+              .filter(F.col("order_ts").isNotNull()).withColumn("_close", report_at)
+              .groupBy("order_id", F.to_date("order_ts").alias("order_date"), "_close")
+              .agg(F.max(at_close & F.col("_kept")).alias("_kept_first"),
+                   F.max(F.col("_until").isNull() & F.col("_kept")).alias("_kept_now"),
+                   F.max(F.col("_loaded_at") <= F.col("_close")).alias("_landed")))
+    revenue = lambda when: F.sum(F.when(when, line_gross_revenue()))
+    sold = (landing_spans(line_log, "order_line_id").join(orders.select("order_id", "_close"), "order_id")
+            .groupBy("order_id").agg(revenue(at_close).alias("_first"), revenue(F.col("_until").isNull()).alias("_now")))
+    zero = F.lit(0).cast("decimal(38,2)")
+    amount = lambda kept, value: F.when(F.col(kept), F.coalesce(F.col(value), zero)).otherwise(zero)
+    total = lambda c, when=F.lit(True): F.sum(F.when(when, c).otherwise(zero)).cast("decimal(38,2)")
+    first, now, on_time = F.col("first"), F.col("now"), F.col("_landed")
+    return (orders.join(sold, "order_id", "left")
+            .withColumns({"first": amount("_kept_first", "_first"), "now": amount("_kept_now", "_now")})
+            .groupBy("order_date").agg(
+                total(first).alias("first_reported_revenue"), total(now, ~on_time).alias("late_revenue"),
+                total(now - first, on_time & F.col("_kept_now")).alias("restated_revenue"),
+                total(first, on_time & ~F.col("_kept_now")).alias("cancelled_revenue"),
+                total(now).alias("final_revenue")))

@@ -6,11 +6,14 @@ ids are 64-bit, money is ``decimal(10,2)`` and timestamps are zone-less.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.dates import ts_literal
+
 _L, _I, _S, _B, _D = T.LongType(), T.IntegerType(), T.StringType(), T.BooleanType(), T.DateType()
 _TS = T.TimestampNTZType()
 _MONEY = T.DecimalType(10, 2)
@@ -57,9 +60,13 @@ RAW_TABLES = ("raw_customer", "raw_truck", "raw_location", "raw_menu_item",
 LOOKUP_TABLES = ("country_region", "loyalty_tier_benefit", "order_channel_map")
 
 
-def read_table(spark: SparkSession, base_path: str, name: str) -> DataFrame:
-    """Scan one landing or lookup table stored as Parquet under ``base_path``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{base_path.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base_path: str, name: str, area: str = "raw") -> DataFrame:
+    """Scan one landing or lookup table stored as Parquet under ``base_path``.
+
+    ``area`` is the prefix of the landing tables' files, where a folder holds several areas.
+    """
+    file = name.replace("raw_", f"{area}_", 1) if name in RAW_TABLES else name
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{base_path.rstrip('/')}/{file}.parquet")
 
 
 @dataclass
@@ -77,8 +84,29 @@ class Landing:
     order_channel_map: DataFrame
 
     @classmethod
-    def from_path(cls, spark: SparkSession, base_path: str) -> "Landing":
-        return cls(**{n: read_table(spark, base_path, n) for n in RAW_TABLES + LOOKUP_TABLES})
+    def from_path(cls, spark: SparkSession, base_path: str, area: str = "raw") -> "Landing":
+        return cls(**{n: read_table(spark, base_path, n, area) for n in RAW_TABLES + LOOKUP_TABLES})
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def until(self, moment) -> "Landing":
+        """What had landed at ``moment``."""
+        seen = {}
+        for name in RAW_TABLES:
+            rows = self.table(name)
+            for stamp in {"_loaded_at", "extract_ts"} & set(rows.columns):
+                rows = rows.filter(F.col(stamp) <= ts_literal(moment))
+            seen[name] = rows
+        return replace(self, **seen)
+
+    def orders_since(self, moment) -> "Landing":
+        """Only orders with a header or line landed after ``moment``, with all of their landings.
+
+        A line counts with every order it ever named, so its newest landing is always there.
+        """
+        late = lambda log: log.filter(F.col("_loaded_at") > ts_literal(moment)).select("order_id")
+        orders = late(self.raw_order_header).union(late(self.raw_order_line)).distinct()
+        lines = self.raw_order_line.join(orders, "order_id", "left_semi").select("order_line_id").distinct()
+        return replace(self, raw_order_header=self.raw_order_header.join(orders, "order_id", "left_semi"),
+                       raw_order_line=self.raw_order_line.join(lines, "order_line_id", "left_semi"))

@@ -2,7 +2,8 @@
 
 The extracts are made up for the test: up to five full extracts of three
 customers, with repeated identical rows, a key landed twice on differing rows
-(which rejects the extract), deletions, returns, case-only and null changes.
+(which rejects the extract), deletions, returns, case-only and null changes, and
+load times that stand still, go back or lie after the extract.
 """
 
 import datetime as dt
@@ -17,24 +18,24 @@ from tests.test_snapshots import replay_customers
 
 COLS = SCHEMAS["raw_customer"].fieldNames()
 ENTRY = st.tuples(st.integers(1, 3), st.sampled_from(["Oslo", "oslo", None]),
-                  st.sampled_from(["1", "2"]), st.booleans())
-EXTRACTS = st.lists(st.lists(ENTRY, max_size=5), min_size=1, max_size=5)
+                  st.sampled_from(["1", "2"]), st.booleans(), st.integers(-5, 2))
+EXTRACTS = st.lists(st.lists(ENTRY, max_size=5), min_size=1, max_size=6)
 
 
 def _rows(extracts):
     out = []
     for n, entries in enumerate(extracts):
         extract_ts = dt.datetime(2026, 1, 2 + 2 * n, 6)
-        for key, city, phone, twice in entries:
+        for key, city, phone, twice, moved in entries:
             row = dict.fromkeys(COLS)
             row.update(customer_id=key, city=city, phone=phone, email="a@x", loyalty_tier="GOLD",
                        postal_code="1", marketing_opt_in=True, extract_ts=extract_ts,
-                       _loaded_at=dt.datetime(2026, 1, 1 + 2 * n, key))
+                       _loaded_at=extract_ts + dt.timedelta(days=moved))
             out += [row] * (2 if twice else 1)
     return out
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(EXTRACTS)
 def test_snapshot_equals_replay(spark, extracts):
     rows = _rows(extracts)

@@ -27,7 +27,7 @@ def _extracts(rows, key):
 
 def replay_customers(rows):
     """Sequential replay: open on tracked change, close at extract time when missing."""
-    versions, open_v = [], {}
+    versions, open_v, last_close = [], {}, {}
     for ts, accepted, distinct in _extracts(rows, "customer_id"):
         if not accepted:
             continue
@@ -38,15 +38,18 @@ def replay_customers(rows):
             cur = open_v.get(k)
             if cur is not None and all(cur[c] == r[c] for c in CUSTOMER_TRACKED):
                 continue
+            start = r["_loaded_at"]
+            if start > ts or start < last_close.get(k, start) or cur is not None and start <= cur["valid_from"]:
+                start = ts
             if cur is not None:
-                cur["valid_to"] = r["_loaded_at"]
+                cur["valid_to"] = last_close[k] = start
             v = {c: r[c] for c in r if c != "extract_ts"}
-            v.update(valid_from=r["_loaded_at"], valid_to=END_OF_TIME)
+            v.update(valid_from=start, valid_to=END_OF_TIME)
             versions.append(v)
             open_v[k] = v
         for k in list(open_v):
             if k not in present:
-                open_v.pop(k)["valid_to"] = ts
+                open_v.pop(k)["valid_to"] = last_close[k] = ts
     return versions
 
 
@@ -117,16 +120,40 @@ def test_incremental_application_equals_full_replay(spark, small_dir):
     assert again.history.exceptAll(full).count() == 0 and full.exceptAll(again.history).count() == 0
 
 
+def t(day, hour=6):
+    return dt.datetime(2026, 1, day, hour)
+
+
+def row(cid, city, phone, loaded, extract):
+    """A made-up customer row."""
+    base = dict.fromkeys(SCHEMAS["raw_customer"].fieldNames())
+    base.update(customer_id=cid, city=city, phone=phone, _loaded_at=loaded, extract_ts=extract,
+                email="a@x", loyalty_tier="GOLD", postal_code="1", marketing_opt_in=True)
+    return tuple(base.values())
+
+
+def test_stamps_that_would_overlap_give_way_to_the_extract(spark):
+    """Made-up extracts: a return with its old load time, changes without a new one, a load after its extract."""
+    rows = [
+        row(1, "Oslo", "1", t(1), t(2)), row(9, "Rome", "1", t(1), t(4)), row(1, "Oslo", "1", t(1), t(6)),   # 1 returns
+        row(2, "Oslo", "1", t(1), t(2)), row(2, "Bonn", "1", t(1), t(4)), row(2, "Kiel", "1", t(3), t(6)),
+        row(3, "Oslo", "1", t(3), t(2)), row(3, "Bonn", "1", t(3), t(4)), row(3, "Kiel", "1", t(5), t(6)),
+    ]
+    raw = spark.createDataFrame(rows, SCHEMAS["raw_customer"])
+    full = customer_snapshot(raw)
+    got = sorted((r.customer_id, r.valid_from, r.valid_to) for r in full.history.collect())
+    assert got == [(1, t(1), t(4)), (1, t(6), END_OF_TIME),
+                   (2, t(1), t(4)), (2, t(4), t(6)), (2, t(6), END_OF_TIME),
+                   (3, t(2), t(3)), (3, t(3), t(5)), (3, t(5), END_OF_TIME), (9, t(1), t(6))]
+    for cut in (t(2), t(4)):  # the same in two runs over stored history
+        first = customer_snapshot(raw.filter(F.col("extract_ts") <= F.lit(cut))).history
+        stored = spark.createDataFrame(first.collect(), first.schema)
+        both = customer_snapshot(raw.filter(F.col("extract_ts") > F.lit(cut)), history=stored, last_batch=cut).history
+        assert sorted((r.customer_id, r.valid_from, r.valid_to) for r in both.collect()) == got
+
+
 def test_made_up_extracts(spark):
     """Made-up extracts: change, untracked change, deletion, return, rejected batch."""
-    t = lambda d, h=6: dt.datetime(2026, 1, d, h)
-    cols = SCHEMAS["raw_customer"].fieldNames()
-
-    def row(cid, city, phone, loaded, extract):
-        base = dict.fromkeys(cols)
-        base.update(customer_id=cid, city=city, phone=phone, _loaded_at=loaded, extract_ts=extract,
-                    email="a@x", loyalty_tier="GOLD", postal_code="1", marketing_opt_in=True)
-        return tuple(base[c] for c in cols)
     rows = [
         row(1, "Oslo", "1", t(1, 1), t(2)), row(2, "Rome", "1", t(1, 1), t(2)),
         row(1, "Oslo", "2", t(3, 1), t(4)), row(2, "Rome", "1", t(1, 1), t(4)),  # phone only
@@ -141,6 +168,6 @@ def test_made_up_extracts(spark):
     assert got == [(1, "Oslo", t(1, 1), t(5, 1)), (1, "oslo", t(5, 1), END_OF_TIME),
                    (2, "Rome", t(1, 1), t(8)), (2, "Rome", t(11, 1), END_OF_TIME)]
     summary = {r.extract_ts: r for r in res.summary.collect()}
-    assert summary[t(10)].accepted is False and summary[t(10)].source_rows == 0
+    assert summary[t(10)].accepted is False and summary[t(10)].source_rows == 2
     assert summary[t(8)].closed_missing == 1 and summary[t(12)].returned_keys == 1
     assert summary[t(6)].changed_keys == 1 and summary[t(2)].new_keys == 2
