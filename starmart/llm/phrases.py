@@ -24,7 +24,9 @@ SCALE = 1_000_000
 # Letters of candidates in one trie: bounds what is collected and broadcast at a time (some 100 MB at most).
 TRIE_BYTES = 4 << 20
 # Hashes or states that a task gathers before it counts them.
-GATHERED = 1 << 22
+GATHERED = 1 << 20
+# Words of text for each bucket that hashes are dealt into: a task counts one bucket at a time.
+BUCKET_WORDS = 1 << 20
 
 # A-Z to a-z, a tab to a space, and every character that ends a piece to a line feed.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
@@ -90,12 +92,19 @@ def safe_candidates(texts: DataFrame, longest: int = LONGEST, least: int = LEAST
     with a phrase all of its parts are candidates too.  Each hash that stays is then
     spelled out from one document that holds it.
     """
+    buckets = (texts.agg(F.sum("words")).first()[0] or 0) // BUCKET_WORDS + 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, rows, waiting = [], [], 0
 
         def summed() -> pa.RecordBatch:
             keys, at, n = np.unique(np.concatenate(found), return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays(list(map(pa.array, (keys, n, np.concatenate(rows)[at]))), ["key", "n", "row"])
+            bucket = (keys.view(np.uint64) >> np.uint64(8)) % np.uint64(buckets)
+            order = np.lexsort((at, bucket))  # by text within a bucket, so that numbers of texts repeat and pack well
+            named, first = np.unique(bucket[order], return_index=True)
+            parts = [pa.array([x.tobytes() for x in np.split(values[order], first[1:])], pa.binary())
+                     for values in (keys, n.astype("<i4"), np.concatenate(rows)[at])]
+            return pa.RecordBatch.from_arrays([pa.array(named.astype(np.int64)), *parts], ["bucket", "keys", "n", "rows"])
 
         for batch in batches:
             ids = batch.column("row").to_numpy()
@@ -110,6 +119,14 @@ def safe_candidates(texts: DataFrame, longest: int = LONGEST, least: int = LEAST
         if waiting:
             yield summed()
 
+    def frequent(bucket: pa.Table) -> pa.Table:
+        keys, n, rows = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), kind)
+                         for c, kind in (("keys", "<i8"), ("n", "<i4"), ("rows", "<i8")))
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.diff(keys[order], prepend=keys[order[0]] - 1))
+        often = np.add.reduceat(n[order], first, dtype=np.int64) >= least
+        return pa.table({"key": keys[order][first][often], "row": np.minimum.reduceat(rows[order], first)[often]})
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.column("keys")
@@ -126,8 +143,9 @@ def safe_candidates(texts: DataFrame, longest: int = LONGEST, least: int = LEAST
             yield pa.RecordBatch.from_arrays([pa.array([x.as_py() for x in langs], pa.string()),
                                               pa.array(phrases, pa.binary())], ["lang", "phrase"])
 
-    often = (texts.mapInArrow(count, "key long, n long, row long")
-             .groupBy("key").agg(F.sum("n").alias("n"), F.min("row").alias("row")).where(F.col("n") >= least))
+    # A row holds many hashes, which shuffles half as many bytes as a row for each.
+    often = (texts.mapInArrow(count, "bucket long, keys binary, n binary, rows binary")
+             .groupBy("bucket").applyInArrow(frequent, "key long, row long"))
     places = often.groupBy("row").agg(F.collect_list("key").alias("keys"))
     return texts.join(places, "row").select("lang", "text", "keys").mapInArrow(spell, "lang string, phrase binary")
 
