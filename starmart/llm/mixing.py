@@ -57,23 +57,24 @@ def document_copies(sizes: DataFrame, weights=WEIGHTS, budget: float = BUDGET,
                     max_repeats: float = MAX_REPEATS, seed: int = 0) -> DataFrame:
     """Decide how often each document enters the mix; adds ``source_size``, ``target``, ``copies``.
 
-    ``sizes`` has a unique ``row``, a ``source_key`` and a ``size`` in words.  Every
-    document of a source expects the same number of copies.  Along the running sum
-    of expected copies, shifted by one random offset per source, a document is taken
-    once per whole number it crosses.  Documents run in order of size, so the words
-    taken from a source miss its target by at most its longest document.
+    ``sizes`` has a unique ``row``, a ``source_key``, a ``size`` in words and a ``content``, a
+    number that follows from the document alone.  Every document of a source expects the same
+    number of copies.  Along the running sum of expected copies, shifted by one random offset
+    per source, a document is taken once per whole number it crosses.  Documents run in order
+    of size, so the words taken from a source miss its target by at most its longest document,
+    and then by content, so how the input is split changes nothing.
     """
     sizes = stored(sizes, "sizes")
     targets = stored(source_targets(sizes, weights, budget, max_repeats), "targets")
     expected = F.when(F.col("source_size") > 0,
                       F.round(F.col("target") / F.col("source_size") * COPY)).otherwise(0).cast("long")
     rows = (sizes.join(targets, "source_key").withColumn("expected", expected)
-            .withColumn("shuffle", F.xxhash64(F.lit(seed), "row")))
+            .withColumn("shuffle", F.xxhash64(F.lit(seed), "content")))
     summed = running_total(rows, ["source_key"], ["size", "shuffle", "row"], "expected")
     offset = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(COPY))
     crossed = (F.floor((F.col("before") + F.col("expected") + offset) / COPY)
                - F.floor((F.col("before") + offset) / COPY))
-    return summed.withColumn("copies", crossed.cast("int")).drop("shuffle", "expected", "before")
+    return summed.withColumn("copies", crossed.cast("int")).drop("shuffle", "content", "expected", "before")
 
 
 def mix_sources(docs: DataFrame, weights=WEIGHTS, budget: float = BUDGET,
@@ -86,7 +87,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, budget: float = BUDGET,
     """
     rows = numbered(docs, "documents")
     sizes = rows.select("row", source_key(F.col("doc.source")).alias("source_key"),
-                        word_count(F.col("doc.text")).alias("size"))
+                        word_count(F.col("doc.text")).alias("size"), F.xxhash64("doc").alias("content"))
     taken = (document_copies(sizes, weights, budget, max_repeats, seed)
              .where("copies > 0").select("row", "copies"))
     return (rows.join(taken, "row")

@@ -34,7 +34,8 @@ def mix_documents(spark: SparkSession, base_path: str) -> DataFrame:
     """Words that the mix of sources takes from every document, repeats counted."""
     docs = _read(spark, base_path, "documents")
     sizes = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
-                        source_key(F.col("source")).alias("source_key"), mixing.word_count(F.col("text")).alias("size"))
+                        source_key(F.col("source")).alias("source_key"), mixing.word_count(F.col("text")).alias("size"),
+                        F.xxhash64("doc_id", "text").alias("content"))
     return mixing.document_copies(sizes).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 

@@ -37,7 +37,7 @@ def test_targets_equal_repeated_sharing(spark):
 
 def test_taken_words_meet_the_target_within_one_document(spark):
     rows = [(i, f"0s{i % 5 if i % 3 else 0}", (i * 7919) % 400) for i in range(3000)]
-    sizes = spark.createDataFrame(rows, "row long, source_key string, size long")
+    sizes = spark.createDataFrame(rows, "row long, source_key string, size long").withColumn("content", F.col("row"))
     first, again = (sorted(document_copies(s).select("row", "source_key", "size", "target", "copies").collect())
                     for s in (sizes, sizes.repartition(7)))
     assert first == again
@@ -60,6 +60,13 @@ def test_documents_come_out_whole(spark):
     assert mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_the_mix_does_not_depend_on_how_the_input_is_split(spark):
+    rows = [(i, "w " * (i % 7), f"s{i % 3}", "", 0) for i in range(600)]
+    docs = spark.createDataFrame(rows, DOCS)
+    once = sorted(mix_sources(docs.coalesce(1)).collect())
+    assert once == sorted(mix_sources(docs.orderBy(F.desc("text"), F.rand(1)).repartition(5)).collect())
+
+
 def test_words(spark):
     texts = [None, "", " \t\n", "a", "a b c\x0bd\x1ce", "x" * 10_000 + " y"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(word_count(F.col("t"))).collect()
