@@ -19,6 +19,7 @@ from starmart.plans import history as hist
 from starmart.plans import marts, reports, staging
 from starmart.plans.mart import SalesMart
 from starmart.session import home_path, scratch_path
+from starmart.sources.sinks import write_table
 from starmart.sources.tables import Landing
 
 
@@ -217,6 +218,29 @@ def closed_day_restatement(spark: SparkSession, path: str) -> DataFrame:
     return reports.closed_day_restatement(land.raw_order_header, land.raw_order_line)
 
 
+def weekly_sales_review(spark: SparkSession, path: str) -> DataFrame:
+    m = _mart(spark, path)
+    return reports.weekly_sales_review(m.agg_daily_truck_performance, m.fct_order_lines)
+
+
+def franchisee_monthly_settlement(spark: SparkSession, path: str) -> DataFrame:
+    m = _mart(spark, path)
+    return reports.franchisee_monthly_settlement(m.fct_orders, m.dim_truck_history)
+
+
+def unattributed_sales_by_reason(spark: SparkSession, path: str) -> DataFrame:
+    m = _mart(spark, path)
+    return reports.unattributed_sales_by_reason(m.fct_order_lines, m.dim_customer_history)
+
+
+def scrubbed_customer_history(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
+    """The stored history without erased customers' personal data, written as a table of its own."""
+    scrubbed = reports.scrubbed_customer_history(snapshot_customer_history(spark, path))
+    location = location or home_path(spark, "scrubbed_history", path)
+    write_table(scrubbed, location)
+    return spark.read.schema(scrubbed.schema).parquet(location)
+
+
 def source_summary(spark: SparkSession, path: str, customer_id=None) -> DataFrame:
     m = _mart(spark, path)
     return reports.source_summary(m.landing.raw_customer, m.landing.raw_truck, m.headers, m.lines,

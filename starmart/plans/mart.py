@@ -44,8 +44,8 @@ class SalesMart:
         self.cutoff = cutoff
 
     @classmethod
-    def from_path(cls, spark: SparkSession, base_path: str, **kw) -> "SalesMart":
-        return cls(Landing.from_path(spark, base_path), **kw)
+    def from_path(cls, spark: SparkSession, base_path: str, area: str = "raw", **kw) -> "SalesMart":
+        return cls(Landing.from_path(spark, base_path, area), **kw)
 
     @property
     def spark(self) -> SparkSession:

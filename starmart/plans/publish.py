@@ -15,7 +15,7 @@ from starmart.operators import quality as q
 from starmart.plans import checks as rc
 from starmart.plans import marts, staging
 from starmart.plans.mart import SalesMart
-from starmart.sources.sinks import write_table
+from starmart.sources.releases import Releases
 
 FACT_TABLES = ("fct_orders", "fct_order_lines")
 
@@ -44,7 +44,7 @@ def gate_checks(m: SalesMart) -> list[q.Check]:
 
 
 def publish_if_clean(m: SalesMart, target_root: str, run_log: str | None = None) -> DataFrame:
-    """Check, then write both facts (partitioned by business month) only if clean.
+    """Check, then release both facts together under ``target_root`` only if clean.
 
     Returns one row per fact table: table_name, blocking_checks, published.  The
     check results are appended to ``run_log`` when given.
@@ -58,10 +58,7 @@ def publish_if_clean(m: SalesMart, target_root: str, run_log: str | None = None)
     results.unpersist()
     published = blocking == 0
     if published:
-        orders = m.fct_orders.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
-        lines = m.fct_order_lines.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
-        write_table(orders, f"{target_root}/fct_orders", "order_month")
-        write_table(lines, f"{target_root}/fct_order_lines", "order_month")
+        Releases(m.spark, target_root).publish({name: getattr(m, name) for name in FACT_TABLES})
     spark = m.spark
     return spark.createDataFrame([(t, int(blocking), published) for t in FACT_TABLES],
                                  "table_name string, blocking_checks bigint, published boolean")

@@ -11,7 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import clean_upper, date_boundaries
+from starmart.functions import clean_upper, date_boundaries, ts_literal
+from starmart.functions.dates import END_OF_TIME
+from starmart.operators.joins import left_join_spreading_nulls
+from starmart.operators.scd import point_in_time_join
 from starmart.operators.state import landing_spans, latest_batch
 from starmart.plans.staging import line_gross_revenue
 
@@ -306,3 +309,62 @@ def closed_day_restatement(header_log: DataFrame, line_log: DataFrame, closing_h
                 total(now - first, on_time & F.col("_kept_now")).alias("restated_revenue"),
                 total(first, on_time & ~F.col("_kept_now")).alias("cancelled_revenue"),
                 total(now).alias("final_revenue")))
+
+
+def weekly_sales_review(truck_days: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each truck's trading week, its change on the week before and its strongest customer city at the sale.
+
+    Weeks start on Monday.  ``truck_days`` is the daily truck aggregate, ``lines`` the line fact.
+    """
+    week = lambda day: F.to_date(F.date_trunc("week", day)).alias("week_start")
+    weeks = (truck_days.filter(F.col("business_date").isNotNull()).groupBy(week("business_date"), "truck_key").agg(
+        F.max("truck_name").alias("truck_name"), F.count("*").alias("trading_days"),
+        F.sum("order_count").alias("order_count"),
+        *[_m38(F.sum(c)).alias(c) for c in ("gross_revenue", "net_revenue", "gross_margin")]))
+    w = Window.partitionBy("truck_key").orderBy("week_start")
+    before = F.when(F.date_add(F.lag("week_start").over(w), 7) == F.col("week_start"), F.lag("gross_revenue").over(w))
+    # Revenue per city first; the greatest then wins, of equals the first by name.
+    cities = (lines.filter(F.col("customer_city_at_order").isNotNull())
+              .groupBy(week("order_date"), "truck_key", "customer_city_at_order")
+              .agg(_m38(F.sum("line_gross_revenue")).alias("revenue")).filter(F.col("revenue").isNotNull())
+              .groupBy("week_start", "truck_key")
+              .agg(F.min(F.struct((-F.col("revenue")).alias("rank"), "customer_city_at_order", "revenue")).alias("top")))
+    return (weeks.withColumn("previous_week_revenue", before)
+            .join(cities, ["week_start", "truck_key"], "left")
+            .select("week_start", "truck_key", "truck_name", "trading_days", "order_count", "gross_revenue",
+                    "net_revenue", "gross_margin", "previous_week_revenue",
+                    _m38(F.col("gross_revenue") - F.col("previous_week_revenue")).alias("revenue_change"),
+                    F.col("top.customer_city_at_order").alias("top_customer_city"),
+                    F.col("top.revenue").alias("top_city_revenue")))
+
+
+def scrubbed_customer_history(history: DataFrame) -> DataFrame:
+    """Every stored customer version, without the personal attributes of customers erased at the source."""
+    erased = ~F.max(F.col("valid_to") == ts_literal(END_OF_TIME)).over(Window.partitionBy("customer_id"))
+    personal = ("first_name", "last_name", "email", "phone", "postal_code")
+    return (history.withColumn("is_erased", erased)
+            .select("customer_id", "valid_from", "valid_to",
+                    *[F.when(~F.col("is_erased"), F.col(c)).alias(c) for c in personal],
+                    "city", "country", "loyalty_tier", "is_erased"))
+
+
+def franchisee_monthly_settlement(orders: DataFrame, truck_history: DataFrame) -> DataFrame:
+    """Monthly orders and revenue of whoever ran the truck when it sold them."""
+    sold = point_in_time_join(orders, truck_history, "truck_id", "order_ts", "valid_from", "valid_to", ["franchisee_name"])
+    return sold.groupBy(F.trunc("order_date", "month").alias("month_start"), "franchisee_name").agg(
+        F.count_distinct("truck_id").alias("truck_count"), F.count("*").alias("order_count"),
+        *[_m38(F.sum(c)).alias(c) for c in ("gross_revenue", "discount_amount", "net_revenue")])
+
+
+def unattributed_sales_by_reason(lines: DataFrame, customer_history: DataFrame) -> DataFrame:
+    """Lines without a customer city at the sale, by the first cause that applies."""
+    known = customer_history.select(F.col("customer_id").alias("_known")).distinct()
+    reason = (F.when(F.col("customer_id").isNull(), "walk-up").when(F.col("_known").isNull(), "unknown customer")
+              .when(F.col("order_ts").isNull(), "no order time")
+              .when(F.col("customer_history_key").isNull(), "customer deleted").otherwise("no city"))
+    return (left_join_spreading_nulls(lines.filter(F.col("customer_city_at_order").isNull()), known, "customer_id", "_known")
+            .groupBy(reason.alias("reason")).agg(
+                F.count("*").alias("line_count"), F.count_distinct("order_id").alias("order_count"),
+                F.count_distinct("customer_id").alias("customer_count"),
+                _m38(F.coalesce(F.sum("line_gross_revenue"), _zero())).alias("revenue"),
+                F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")))
