@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components
-from starmart.llm.storage import stored
+from starmart.llm.storage import discard, stored
 from starmart.llm.words import BASE, SPACE, hashes, mixed, slices, spans, windows
 
 SHINGLE = 5
@@ -116,71 +116,114 @@ def near_paragraphs(paragraphs: DataFrame, least: float = LEAST_SIMILARITY) -> D
     return groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)
 
 
-def shared_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every run of ``min_words`` words that occurs again: ``key``, ``at`` (its first word), ``start`` and ``stop`` in bytes, ``hash``.
+def stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Neighbouring runs of ``min_words`` words, one row for all that have the same anchor.
 
-    Some single runs are returned too.  Of all shorter runs, the one with the smallest hash in
-    each stretch of ``min_words`` is looked up first, so that only the surroundings of repeated ones move.
+    ``docs`` has ``key``, ``text`` and ``cuts``, the sorted starts and ends of places to leave out
+    (in bytes, may be null).  The anchor of a run is the shorter run in it with the smallest hash,
+    so equal runs have equal ``anchor``.  ``at`` is the first word of the first run, ``runs`` their number,
+    ``start`` and ``stop`` all they cover in bytes, and ``content`` a hash of its words.
     """
-    short = max(1, min_words // 2)
+    short = max(1, min_words // 3)
     reach = min_words - short + 1
 
-    def words(data: np.ndarray, offsets: np.ndarray, size: int):
-        starts, ends = spans(~SPACE[data], offsets)
-        doc = np.searchsorted(offsets, starts, "right") - 1
-        at, found = windows(hashes(data, starts, ends), doc, size)
-        return starts, ends, doc[at], at, found, np.searchsorted(starts, offsets)
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in slices(batch):
-                _, _, doc, at, found, base = words(data, offsets, short)
-                if len(found) >= reach:
-                    least = np.lib.stride_tricks.sliding_window_view(found, reach).argmin(1)
-                    chosen = np.unique(least + np.arange(len(least)))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("text_id").take(pa.array(doc[chosen] + first)), pa.array((at - base[doc])[chosen]),
-                         pa.array(found[chosen].view(np.int64))], ["text_id", "at", "hash"])
-
-    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                starts, ends, codes, doc, part = _words_left(batch.column("cuts").slice(first, last - first), data, offsets)
+                whole, found = windows(codes, part, min_words)
+                if not len(whole):
+                    continue
+                least = np.full(len(codes), np.iinfo(np.uint64).max)
+                at, shorter = windows(codes, part, short)
+                least[at] = shorter
+                anchor = whole + np.lib.stride_tricks.sliding_window_view(least, reach).argmin(1)[whole]
+                new = np.flatnonzero(np.diff(anchor, prepend=-1))
+                runs = np.diff(new, append=len(whole))
+                at, of = whole[new], doc[whole[new]]
+                content = mixed(found[new] * BASE + found[new + runs - 1] + runs.astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key").take(pa.array(of + first)), pa.array(at - np.searchsorted(doc, of)), pa.array(runs),
+                     pa.array(starts[at] - offsets[of]), pa.array(ends[at + runs + min_words - 2] - offsets[of]),
+                     pa.array(least[anchor[new]].view(np.int64)), pa.array(content.view(np.int64))],
+                    ["key", "at", "runs", "start", "stop", "anchor", "content"])
+
+    kind = docs.schema["key"].dataType.simpleString()
+    return docs.select("key", "text", "cuts").mapInArrow(
+        scan, f"key {kind}, at long, runs long, start long, stop long, anchor long, content long")
+
+
+def single_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The runs of ``min_words`` words in the stretches that ``docs`` name, one row each.
+
+    ``docs`` is as for ``stretches``, with ``places``: ``at``, ``runs`` and ``copies`` of each stretch in turn.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in slices(batch):
-                starts, ends, doc, at, found, base = words(data, offsets, min_words)
+                starts, ends, codes, doc, part = _words_left(batch.column("cuts").slice(first, last - first), data, offsets)
                 places = batch.column("places").slice(first, last - first)
-                spots = places.flatten().to_numpy() + np.repeat(base[:-1], places.value_lengths().to_numpy())
-                change = np.bincount(np.maximum(spots - reach + 1, 0), minlength=len(starts) + 1)
-                near = np.cumsum(change - np.bincount(spots + 1, minlength=len(starts) + 1))[at] > 0
-                doc, at, found = doc[near], at[near], found[near]
+                of = np.repeat(np.arange(last - first), places.value_lengths().to_numpy() // 3)
+                at, runs, copies = places.flatten().to_numpy().reshape(-1, 3).T
+                each = np.repeat(np.arange(len(at)), runs)
+                word = (at + np.searchsorted(doc, of))[each] + np.arange(len(each)) - np.repeat(np.cumsum(runs) - runs, runs)
+                whole, found = windows(codes, part, min_words)
+                of = of[each]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(pa.array(doc + first)), pa.array(at - base[doc]), pa.array(starts[at] - offsets[doc]),
-                     pa.array(ends[at + min_words - 1] - offsets[doc]), pa.array(found.view(np.int64))],
-                    ["key", "at", "start", "stop", "hash"])
-
-    texts = docs.select("key", "text", F.xxhash64("text").alias("text_id"))
-    sampled = stored(texts.select("text_id", "text").mapInArrow(sample, "text_id long, at long, hash long"), "samples")
-    again = sampled.groupBy("hash").count().where("count > 1").select("hash")
-    places = sampled.join(again, "hash").groupBy("text_id").agg(F.collect_set("at").alias("places"))
+                    [batch.column("key").take(pa.array(of + first)), pa.array(word - np.searchsorted(doc, of)),
+                     pa.array(starts[word] - offsets[of]), pa.array(ends[word + min_words - 1] - offsets[of]),
+                     pa.array(found[np.searchsorted(whole, word)].view(np.int64)), pa.array(copies[each])],
+                    ["key", "at", "start", "stop", "hash", "copies"])
+
     kind = docs.schema["key"].dataType.simpleString()
-    return texts.join(places, "text_id").select("key", "text", "places").mapInArrow(
-        around, f"key {kind}, at long, start long, stop long, hash long")
+    return docs.select("key", "text", "cuts", "places").mapInArrow(
+        scan, f"key {kind}, at long, start long, stop long, hash long, copies long")
+
+
+def _words_left(cuts: pa.ListArray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Starts, ends and hashes of all words outside the cuts, the text of each, and a number that grows at every cut and text."""
+    starts, ends = spans(~SPACE[data], offsets)
+    each = cuts.value_lengths().fill_null(0).to_numpy()
+    passed = np.searchsorted(cuts.flatten().to_numpy() + np.repeat(offsets[:-1], each), starts, "right")
+    left = passed % 2 == 0
+    starts, ends = starts[left], ends[left]
+    doc = np.searchsorted(offsets, starts, "right") - 1
+    return starts, ends, hashes(data, starts, ends), doc, doc + passed[left]
 
 
 def repeated_runs(docs: DataFrame, lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages of equal words outside the repeated ``lines``, in the columns of ``repeated_passages``."""
-    runs = stored(shared_runs(docs, min_words), "runs")
-    place = F.struct(F.col("key").isNull(), "key", "at")
-    firsts = runs.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    # Runs that start at successive words of the first occurrence are one passage.
-    order = F.dense_rank().over(Window.partitionBy("first.key").orderBy("first.at"))
-    firsts = firsts.select("hash", "first", F.xxhash64("first.key", F.col("first.at") - order).alias("passage"))
-    taken = lines.groupBy(F.col("key").alias("of")).agg(F.collect_list(F.struct("start", "length")).alias("taken"))
-    placed = (runs.join(firsts, "hash").withColumn("removed", place != F.col("first"))
-              .join(taken, F.col("key").eqNullSafe(F.col("of")), "left")
-              .where("taken is null or not exists(taken, t -> t.start < stop and t.start + t.length > start)"))
-    order = F.dense_rank().over(Window.partitionBy("key", "passage", "removed").orderBy("at"))
-    return (placed.withColumn("run", F.col("at") - order).groupBy("key", "passage", "removed", "run")
+    """Passages of ``min_words`` equal words or more that occur again once ``lines`` are removed, in the columns of ``repeated_passages``.
+
+    ``key`` must be a struct with a unique ``id``.  Every run of ``min_words`` words stays where it comes
+    first.  Stretches that are equal as a whole need a row per copy; where stretches
+    around one anchor differ, as at the ends of a passage, one copy of each is taken apart into its runs.
+    ``passage`` is shared by all that the same document has first.
+    """
+    cuts = (lines.groupBy("key.id").agg(F.array_sort(F.flatten(F.collect_list(F.array("start", F.expr("start + length"))))).alias("cuts")))
+    left = docs.withColumn("id", F.col("key.id")).join(cuts, "id", "left")
+    place = F.struct("key", "at")
+    found = stored(stretches(left, min_words), "stretches")
+    shared = stored(found.join(found.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi"), "shared")
+    discard(found)
+    kinds = shared.groupBy("anchor", "content").agg(F.min(F.struct("key", "at", "runs")).alias("first"), F.count("*").alias("copies"))
+    kinds = stored(kinds.join(kinds.groupBy("anchor").agg((F.count("*") > 1).alias("differ")), "anchor"), "kinds")
+    apart = (kinds.where("differ").groupBy("first.key.id")
+             .agg(F.flatten(F.collect_list(F.array("first.at", "first.runs", "copies"))).alias("places")))
+    single = stored(single_runs(left.join(apart, "id"), min_words), "single-runs")
+    firsts = single.groupBy("hash").agg(F.min(place).alias("first"), F.sum("copies").alias("n")).where("n > 1")
+    columns = ["key", "at", "last", "start", "stop", "first"]
+    whole = (shared.join(kinds.where("copies > 1").select("anchor", "content", "differ", F.struct("first.key", "first.at").alias("first")),
+                         ["anchor", "content"])
+             .where(~F.col("differ") | (place != F.col("first"))).withColumn("last", F.expr("at + runs - 1")))
+    pieces = (whole.select(columns).union(single.withColumn("last", F.col("at")).join(firsts, "hash").select(columns))
+              .withColumn("removed", place != F.col("first")).withColumn("passage", F.xxhash64("first.key")))
+    # Pieces that overlap or touch are one passage.
+    before = Window.partitionBy("key", "passage", "removed").orderBy("at", "last")
+    reached = F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.sum(F.when(F.col("at") <= F.col("reached") + 1, 0).otherwise(1)).over(before.rowsBetween(Window.unboundedPreceding, 0))
+    return (pieces.withColumn("reached", reached).withColumn("run", apart).groupBy("key", "passage", "removed", "run")
             .agg(F.min("start").alias("start"), (F.max("stop") - F.min("start")).alias("length"),
-                 (F.max("at") - F.min("at") + min_words).alias("words"))
+                 (F.max("last") - F.min("at") + min_words).alias("words"))
             .select("key", "start", "length", "words", "passage", "removed"))
 
 
@@ -202,6 +245,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, least: float
 
 
 def all_repeats(docs: DataFrame, min_words: int = MIN_WORDS, least: float = LEAST_SIMILARITY) -> DataFrame:
-    """Repeated lines, and all other runs of ``min_words`` equal words or more that occur again, in the columns of ``repeated_passages``."""
-    lines = stored(repeated_passages(docs, min_words, least), "lines")
-    return lines.union(repeated_runs(docs, lines, min_words))
+    """Repeated lines, and all runs of ``min_words`` equal words or more that still occur again without them.
+
+    The columns are those of ``repeated_passages``.  Whatever is removed stays in another place: runs are
+    compared only where no repeated line is removed, so a removed line never stands for a run elsewhere.
+    A line that stays can hold a run that is removed because an earlier text has it too.
+    Rows with equal key and text are one document and lose the same places.
+    """
+    named = docs.select(F.struct(F.col("key").isNull().alias("none"), "key", F.xxhash64("key", "text").alias("id")).alias("key"), "text")
+    lines = stored(repeated_passages(named, min_words, least), "lines")
+    return (lines.union(repeated_runs(named, lines.where("removed"), min_words))
+            .select("key.key", "start", "length", "words", "passage", "removed"))

@@ -1,6 +1,8 @@
 import random
 
-from starmart.llm.paragraphs import all_repeats, near_paragraphs, repeated_passages, tuned_bands
+from pyspark.sql import functions as F
+
+from starmart.llm.paragraphs import all_repeats, near_paragraphs, repeated_passages, repeated_runs, tuned_bands
 
 
 def shingles(words):
@@ -53,6 +55,48 @@ def test_runs_within_and_across_lines(spark):
     assert all_repeats(spark.createDataFrame([(1, None), (None, "")], "key long, text string")).count() == 0
 
 
+def test_runs_equal_brute_force(spark):
+    rng = random.Random(5)
+    size, texts = 6, {}
+    for i in range(150):
+        # Few different words, so that runs overlap, repeat inside a text and differ at their ends.
+        texts[i] = [rng.choice("abc") for _ in range(rng.randrange(40))]
+        if i % 3 == 0 and i:
+            texts[i][5:5] = texts[rng.randrange(i)]
+    rows = spark.createDataFrame([(i, "  ".join(t)) for i, t in texts.items()], "key long, text string")
+    docs = rows.select(F.struct("key", F.col("key").alias("id")).alias("key"), "text")
+    lines = spark.createDataFrame([((7, 7), 0, 9)], "key struct<key: long, id: long>, start long, length long")
+    got = repeated_runs(docs, lines, size).collect()
+    texts[7] = texts[7][3:]
+    first, kept, removed = {}, set(), set()
+    for i, words in texts.items():
+        for at in range(len(words) - size + 1):
+            run = tuple(words[at:at + size])
+            covered = {(i, at + j) for j in range(size)}
+            if run in first:
+                removed |= covered
+                kept |= first[run]
+            else:
+                first[run] = covered
+    places = {False: set(), True: set()}
+    for r in got:
+        at = r.start // 3 - 3 * (r.key.id == 7)
+        assert r.length == 3 * r.words - 2
+        places[r.removed] |= {(r.key.id, at + j) for j in range(r.words)}
+    assert places == {False: kept, True: removed} and kept and removed
+
+
+def test_no_passage_loses_every_copy(spark):
+    rng = random.Random(4)
+    some = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    line = some(200)
+    near = line[:100] + ["changed"] + line[101:]
+    docs = {1: line, 2: near, 3: some(70) + near[70:135] + some(90)}
+    got = all_repeats(spark.createDataFrame([(k, " ".join(w)) for k, w in docs.items()], "key long, text string")).collect()
+    # The third text alone still has the changed word, so nothing of it may go.
+    assert [(r.key, r.words) for r in got if r.removed] == [(2, 200)]
+
+
 def test_bands_reach_the_recall():
     bands, rows = tuned_bands(0.8)
     assert bands * rows <= 96 and 1 - (1 - 0.8 ** rows) ** bands >= 0.999
