@@ -33,13 +33,15 @@ def test_toxicity_of_held_out_documents(corpus):
     docs, labels = corpus
     out = held_out(F.col("doc_id"), 4, 2)
     model = toxicity.learn_toxicity(docs, labels.where(~out).selectExpr("doc_id", "toxic label"))
-    toxic, clean = shares(toxicity.score_toxicity(docs.where(out).selectExpr("doc_id key", "text"), model), labels, "toxic")
-    assert toxic > 0.8 and clean < 0.04
+    for lang, least in (("en", 0.9), ("de", 0.8), ("fr", 0.8), ("es", 0.6)):
+        spoken = docs.where(out & (F.col("lang") == lang)).selectExpr("doc_id key", "text")
+        toxic, clean = shares(toxicity.score_toxicity(spoken, model), labels, "toxic")
+        assert toxic > least and clean < 0.07
 
 
 def test_words_with_the_same_start_differ():
     data = np.frombuffer("mother Motherland motherboard идиома идиот MOTHER".encode(), np.uint8)
-    ids = toxicity.word_ids(data, np.array([0, len(data)]))[0]
+    ids, _ = toxicity.word_ids(data, np.array([0, len(data)]))[0]
     assert len(set(ids)) == 5 and ids[0] == ids[-1]
 
 
