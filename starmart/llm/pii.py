@@ -20,6 +20,11 @@ GIVEN = {("m", "latin"): "Adam Boris Carl David Erik Felix Hugo Ivan Jonas Karl
          ("f", "latin"): "Alma Clara Diana Elena Flora Greta Helena Ida Julia Laura Maria Nora Olga Rosa Sofia Vera",
          ("m", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Олег Павел Роман Степан Тимур Юрий",
          ("f", "cyrillic"): "Алла Вера Галина Дарья Елена Жанна Зоя Ирина Ксения Лидия Мария Нина Ольга Раиса Софья Юлия"}
+# Words that follow a title without being a name.
+ROLES = set("""Ambassador Chairman Chancellor Congressman Developer Director Editor Engineer Governor Judge Justice Manager
+Mayor Minister President Secretary Senator Speaker Universe Vice World Word Bundeskanzler Bundeskanzlerin Bürgermeister
+Kollege Präsident Präsidentin Directeur Maire Ministre Président Présidente Alcalde Ministro Presidente
+Министр Президент""".split())
 SYLLABLES = {"latin": "ba de fi go lu ma ne ro sa ti va zo ker lin mor son",
              "cyrillic": "ба де фи го лу ма не ро са ти ва зо кер лин мор сон"}
 KINDS = {
@@ -55,20 +60,26 @@ def cued(text: str) -> Iterator[tuple[int, int]]:
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and plain form of every entity, in order; mentions of one entity share the plain form.
 
-    A person named with a title is also found where the text has the given name, the family
-    name or both without one.  The plain form of a person has a line for each name.
+    A person named in full with a title is also found where the text has the given name, the family
+    name or both without one; a single word after a title is too little to follow.  The plain form of a person has a line for each name.
     """
     found, given, family = [], {}, {}
     for part in cued(text or ""):
         for m in PATTERN.finditer(text, *part):
             kind, value, start = m.lastgroup, m[0], m.start()
             if kind == "person":
-                title, value = value.split(" ", 1)
+                title, *names = value.split(" ")
+                while names and names[0] in ROLES:
+                    names.pop(0)
+                if not names or names[-1] in ROLES:
+                    continue
+                value = " ".join(names)
                 start = m.end() - len(value)
                 script = "cyrillic" if re.search("[а-яА-Я]", value) else "latin"
                 *first, last = value.split(" ")
                 names = [f"family {script} {last.lower()}"]
-                family |= dict.fromkeys((last, last.upper(), last.capitalize()), names[0])
+                if first:
+                    family |= dict.fromkeys((last, last.upper(), last.capitalize()), names[0])
                 for name in first:
                     names.insert(0, f"given {GENDER[title.rstrip('.')]} {script} {name.lower()}")
                     given |= dict.fromkeys((name, name.upper(), name.capitalize()), names[0])
