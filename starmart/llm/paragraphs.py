@@ -203,14 +203,16 @@ def repeated_runs(docs: DataFrame, lines: DataFrame, min_words: int = MIN_WORDS)
     left = docs.withColumn("id", F.col("key.id")).join(cuts, "id", "left")
     place = F.struct("key", "at")
     found = stored(stretches(left, min_words), "stretches")
-    shared = stored(found.join(found.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi"), "shared")
+    # Counts are stored first, so that a join can split the rows of a very common anchor or run.
+    again = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
+    shared = stored(found.join(again, "anchor", "left_semi"), "shared")
     discard(found)
     kinds = shared.groupBy("anchor", "content").agg(F.min(F.struct("key", "at", "runs")).alias("first"), F.count("*").alias("copies"))
     kinds = stored(kinds.join(kinds.groupBy("anchor").agg((F.count("*") > 1).alias("differ")), "anchor"), "kinds")
     apart = (kinds.where("differ").groupBy("first.key.id")
              .agg(F.flatten(F.collect_list(F.array("first.at", "first.runs", "copies"))).alias("places")))
     single = stored(single_runs(left.join(apart, "id"), min_words), "single-runs")
-    firsts = single.groupBy("hash").agg(F.min(place).alias("first"), F.sum("copies").alias("n")).where("n > 1")
+    firsts = stored(single.groupBy("hash").agg(F.min(place).alias("first"), F.sum("copies").alias("n")).where("n > 1"), "firsts")
     columns = ["key", "at", "last", "start", "stop", "first"]
     whole = (shared.join(kinds.where("copies > 1").select("anchor", "content", "differ", F.struct("first.key", "first.at").alias("first")),
                          ["anchor", "content"])
