@@ -10,7 +10,9 @@ rejects output with its text and a reason; every other line becomes one typed ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,9 +29,11 @@ def parse_landed_csv(spark: SparkSession, path: str, schema: T.StructType,
     opts = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
             "quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "",
             "mode": "PERMISSIVE"}
+    # As a generator's output the fields are parsed once a line; filters on a plain column
+    # would be pushed below it and parse the line again for every field they mention.
     lines = (spark.read.text(path).withColumnRenamed("value", "line")
              .filter(F.trim("line") != header)
-             .withColumn("_f", F.from_csv("line", text_schema, opts)))
+             .select("line", F.explode(F.array(F.from_csv("line", text_schema, opts))).alias("_f")))
     fields = []
     for f in schema.fields:
         raw = F.col(f"_f.{f.name}")
@@ -42,10 +46,9 @@ def parse_landed_csv(spark: SparkSession, path: str, schema: T.StructType,
                for k in keys]
     reasons += [F.when(F.col(f"_raw_{n}").isNotNull() & F.col(n).isNull(),
                        F.lit(f"unreadable {n}")) for n in names]
-    reason = F.concat_ws("; ", *reasons)
-    checked = parsed.withColumn("reason", reason)
-    rows = checked.filter(F.col("reason") == "").select(*names)
-    rejects = checked.filter(F.col("reason") != "").select("line", "reason")
+    faulty = reduce(Column.__or__, [reason.isNotNull() for reason in reasons])
+    rows = parsed.filter(~faulty).select(*names)
+    rejects = parsed.filter(faulty).select("line", F.concat_ws("; ", *reasons).alias("reason"))
     return rows, rejects
 
 

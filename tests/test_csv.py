@@ -32,3 +32,10 @@ def test_made_up_lines(spark):
                    (2, 10, None, 2, None, None, t + dt.timedelta(microseconds=250000))]
     reasons = sorted(r.reason for r in rejects.collect())
     assert reasons == ["null key order_line_id", "unreadable _loaded_at", "unreadable quantity"]
+
+
+def test_a_line_is_parsed_once(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    for rows in parse_landed_csv(spark, folder, SCHEMAS["raw_order_line"], "order_line_id"):
+        rows.explain()
+        assert capsys.readouterr().out.count("from_csv(") == 1
