@@ -44,7 +44,8 @@ class SnapshotResult:
 
     ``history``: every version (stored source columns plus window columns).
     ``summary``: one row per batch: accepted, source_rows, new_keys, changed_keys,
-    returned_keys, closed_missing.  ``events`` is the shared intermediate.
+    returned_keys, closed_missing.  ``events``, the rows that open or close a version, is
+    what both are made from.
     """
 
     history: DataFrame
@@ -94,8 +95,11 @@ def _replay_frame(extracts: DataFrame, key: str, batch_col: str, stamp_col: str,
     if last_batch is not None:
         rows = rows.filter(F.col(batch_col) > ts_literal(last_batch))
     cal = batch_calendar(rows, key, batch_col, after=last_batch)
-    accepted = F.broadcast(cal.filter("accepted").select(batch_col, "_prev_batch", "_next_batch"))
-    live = rows.join(accepted, batch_col, "inner")
+    # Null-safe, though null batches are left out: a plain equality would filter the extracts
+    # below their shuffle, which then could not be shared with the calendar's.
+    accepted = F.broadcast(cal.filter(F.col("accepted") & F.col(batch_col).isNotNull())
+                           .select(F.col(batch_col).alias("_batch"), "_prev_batch", "_next_batch"))
+    live = rows.join(accepted, F.col(batch_col).eqNullSafe(F.col("_batch")), "inner")
     if stamp_filter:
         live = live.filter(F.col(stamp_col).isNotNull())
     live = live.select(*source_cols, batch_col, "_prev_batch", "_next_batch",
@@ -127,6 +131,8 @@ def _replay_frame(extracts: DataFrame, key: str, batch_col: str, stamp_col: str,
 
 def _finish(events: DataFrame, key: str, batch_col: str, source_cols, cal: DataFrame,
             closed: DataFrame | None, end_of_time, with_batches: bool = False) -> SnapshotResult:
+    # Most rows of an extract repeat the one before and matter no more.
+    events = events.filter(F.col("_opens") | F.col("_run_end_close").isNotNull())
     versions = events.filter("_opens")
     w = Window.partitionBy(key).orderBy(batch_col)
     end = ts_literal(end_of_time)
@@ -355,6 +361,8 @@ class SnapshotStore:
         result = self._apply(new, history, last_batch)
         run_id = uuid.uuid4().hex[:16]
         path = f"{self.root}/history/{run_id}"
+        # Kept between the two writes, so that the extracts are replayed once.
+        events = result.events.persist()
         result.history.write.mode("errorifexists").parquet(path)
         log = self.run_log()
         seq = 1 if log is None else (log.agg(F.max("run_seq")).first()[0] or 0) + 1
@@ -363,4 +371,5 @@ class SnapshotStore:
                    .withColumn("history_path", F.lit(path))
                    .withColumn("last_batch", ts_literal(newest)))
         summary.coalesce(1).write.mode("append").parquet(self.log_path)
+        events.unpersist()
         return self.spark.read.parquet(self.log_path).filter(F.col("run_id") == run_id)

@@ -1,7 +1,11 @@
 """Physical plans: keyed joins only, no Python evaluation, no joins a request does not need."""
 
+import tempfile
+
 from starmart.operators.metrics import metric_query
+from starmart.plans.history import customer_snapshot
 from starmart.plans.mart import SalesMart
+from starmart.sources.tables import SCHEMAS
 
 
 def _plan(df) -> str:
@@ -25,3 +29,21 @@ def test_metric_requests_join_only_what_they_name(spark, small_dir):
     assert "raw_truck" in by_truck and "raw_customer" not in by_truck
     by_city = _plan(metric_query(model, ["total_revenue"], ["customer_city"]))
     assert "raw_customer" in by_city and "raw_truck" not in by_city
+
+
+def _fixed_plan(spark, df_of, capsys) -> str:
+    """The plan as it is without re-planning at run time, which shows what exchanges share."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df_of().explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    return capsys.readouterr().out
+
+
+def test_extracts_are_shuffled_once(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="extracts-", dir="/tmp")
+    spark.createDataFrame([], SCHEMAS["raw_customer"]).write.mode("overwrite").parquet(folder)
+    extracts = spark.read.schema(SCHEMAS["raw_customer"]).parquet(folder)
+    plan = _fixed_plan(spark, lambda: customer_snapshot(extracts).history, capsys)
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
