@@ -247,26 +247,23 @@ LINE_ATTRIBUTION_COLUMNS = [
     "customer_has_changed_since"]
 
 
-def sold_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
-               channels: DataFrame | None = None, broadcast_menu: bool | None = None) -> DataFrame:
-    """One row per line of a kept order with prices, costs, header fields and every
-    current-state key: the line fact without sale-time customer attribution.
-
-    Orphan lines are dropped by the inner join to the kept headers.  Metrics over
-    today's dimensions read this directly, so they never pay for the history.
-    """
+def _orders_with_channel(headers: DataFrame, channels: DataFrame | None) -> DataFrame:
+    """What the sold lines take from the header of a kept order."""
     orders = kept_orders(headers).select(
         F.col("order_id").alias("_order_id"), "customer_id", "truck_id", "location_id", "order_ts",
         "order_channel_code", F.col("_loaded_at").alias("order_loaded_at"))
-    if channels is not None:
-        ch = F.broadcast(channels.select(F.col("channel_code").alias("_code"),
-                                         F.col("channel_name").alias("order_channel_name")))
-        orders = (orders.join(ch, F.col("order_channel_code") == F.col("_code"), "left")
-                  .drop("_code"))
-    else:
-        orders = orders.withColumn("order_channel_name", F.lit(None).cast("string"))
-    joined = (priced_lines(lines, menu, broadcast_menu)
-              .join(orders, F.col("order_id") == F.col("_order_id"), "inner").drop("_order_id"))
+    if channels is None:
+        return orders.withColumn("order_channel_name", F.lit(None).cast("string"))
+    ch = F.broadcast(channels.select(F.col("channel_code").alias("_code"),
+                                     F.col("channel_name").alias("order_channel_name")))
+    return orders.join(ch, F.col("order_channel_code") == F.col("_code"), "left").drop("_code")
+
+
+def _lines_of_orders(orders: DataFrame, lines: DataFrame, menu: DataFrame,
+                     broadcast_menu: bool | None, attribution=()) -> DataFrame:
+    # Prices, item texts and hashed keys come after the join by order, so that no shuffle carries them.
+    joined = priced_lines(lines.join(orders, F.col("order_id") == F.col("_order_id"), "inner").drop("_order_id"),
+                          menu, broadcast_menu)
     return joined.select(
         hash_key("order_line_id").alias("order_line_key"), hash_key("order_id").alias("order_key"),
         "order_line_id", "order_id", "line_number",
@@ -275,21 +272,31 @@ def sold_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
         "customer_id", "truck_id", "location_id", "menu_item_id", "order_ts",
         F.to_date("order_ts").alias("order_date"), date_key("order_ts").alias("date_key"),
         "order_channel_code", "order_channel_name", "item_name", "item_category", "is_healthy",
-        "quantity", "unit_price_usd", "line_gross_revenue", "line_cogs", "line_gross_margin",
+        "quantity", "unit_price_usd", "line_gross_revenue", "line_cogs", "line_gross_margin", *attribution,
         F.col("_loaded_at").alias("line_loaded_at"), "order_loaded_at",
         F.greatest(F.col("_loaded_at"), F.col("order_loaded_at")).alias("effective_loaded_at"))
 
 
+def sold_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
+               channels: DataFrame | None = None, broadcast_menu: bool | None = None) -> DataFrame:
+    """One row per line of a kept order with prices, costs, header fields and every
+    current-state key: the line fact without sale-time customer attribution.
+
+    Orphan lines are dropped by the inner join to the kept headers.  Metrics over
+    today's dimensions read this directly, so they never pay for the history.
+    """
+    return _lines_of_orders(_orders_with_channel(headers, channels), lines, menu, broadcast_menu)
+
+
 def fct_order_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
                     customer_history: DataFrame, channels: DataFrame | None = None,
                     broadcast_menu: bool | None = None) -> DataFrame:
     """One row per line of a kept order, with the customer's attributes at the sale.
 
-    ``customer_history`` is dim_customer_history.  The sold lines meet the
-    published windows in a point-in-time left join; the result carries every
-    current-state key.
+    ``customer_history`` is dim_customer_history.  Customer and time of sale belong to
+    the order, so orders meet the published windows in a point-in-time left join before
+    they meet their lines; the result carries every current-state key.
     """
-    sold = sold_lines(headers, lines, menu, channels, broadcast_menu)
     versions = customer_history.select(
         "customer_id", "valid_from", "valid_to", "customer_history_key",
         F.col("city").alias("customer_city_at_order"),
@@ -298,11 +305,9 @@ def fct_order_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
         F.col("country").alias("customer_country_at_order"),
         F.col("version_number").alias("customer_version_at_order"),
         (~F.col("is_current")).alias("customer_has_changed_since"))
-    attributed = point_in_time_join(sold, versions, "customer_id", "order_ts", "valid_from",
-                                    "valid_to", LINE_ATTRIBUTION_COLUMNS)
-    cols = sold.columns
-    at = cols.index("line_loaded_at")
-    return attributed.select(*cols[:at], *LINE_ATTRIBUTION_COLUMNS, *cols[at:])
+    orders = point_in_time_join(_orders_with_channel(headers, channels), versions, "customer_id", "order_ts",
+                                "valid_from", "valid_to", LINE_ATTRIBUTION_COLUMNS)
+    return _lines_of_orders(orders, lines, menu, broadcast_menu, LINE_ATTRIBUTION_COLUMNS)
 
 
 FCT_ORDER_LINES_COLUMNS = [

@@ -3,6 +3,7 @@
 import tempfile
 
 from starmart.operators.metrics import metric_query
+from starmart.plans import marts
 from starmart.plans.history import customer_snapshot
 from starmart.plans.mart import SalesMart
 from starmart.sources.tables import SCHEMAS
@@ -47,3 +48,16 @@ def test_extracts_are_shuffled_once(spark, capsys):
     extracts = spark.read.schema(SCHEMAS["raw_customer"]).parquet(folder)
     plan = _fixed_plan(spark, lambda: customer_snapshot(extracts).history, capsys)
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+def test_line_keys_are_hashed_after_every_shuffle(spark, capsys):
+    empty = lambda name: spark.createDataFrame([], SCHEMAS[name])
+    menu, history = (spark.createDataFrame([], schema) for schema in (
+        "menu_item_id long, menu_item_key string, item_name string, item_category string, is_healthy boolean, "
+        "current_cost_of_goods_usd decimal(10,2)",
+        "customer_id long, valid_from timestamp_ntz, valid_to timestamp_ntz, customer_history_key string, city string, "
+        "loyalty_tier string, postal_code string, country string, version_number int, is_current boolean"))
+    plan = _fixed_plan(spark, lambda: marts.fct_order_lines(
+        empty("raw_order_header"), empty("raw_order_line"), menu, history, broadcast_menu=True), capsys)
+    top, below = plan.split("Exchange hashpartitioning", 1)
+    assert "order_line_key" in top and "order_line_key" not in below
