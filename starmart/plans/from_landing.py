@@ -17,7 +17,7 @@ from starmart.functions import ts_literal
 from starmart.operators.scd import SnapshotStore
 from starmart.plans import history as hist
 from starmart.plans import marts, reports, staging
-from starmart.plans.mart import SalesMart
+from starmart.plans.mart import STATE, SalesMart
 from starmart.session import home_path, scratch_path
 from starmart.sources.sinks import write_table
 from starmart.sources.tables import Landing
@@ -248,7 +248,7 @@ def source_summary(spark: SparkSession, path: str, customer_id=None) -> DataFram
 
 
 def layer_row_counts(spark: SparkSession, path: str) -> DataFrame:
-    m = _mart(spark, path).materialize()
+    m = _mart(spark, path).materialize(STATE)
     land = m.landing
     raw = {n: land.table(n) for n in ("raw_customer", "raw_truck", "raw_location", "raw_menu_item",
                                       "raw_order_header", "raw_order_line")}

@@ -22,6 +22,10 @@ from starmart.sources.tables import Landing
 CALENDAR_START = dt.date(2026, 1, 1)
 CALENDAR_DAYS = 1096
 
+# What the published tables are made from.  Jobs that only count or sum a fact, or publish it,
+# store these: a stored fact takes more room than building it again from them.
+STATE = ("customer_history", "truck_history", "headers", "lines", "dim_menu_item")
+
 
 class SalesMart:
     """Staging, history, dimensions and facts of the food-truck sales mart.
