@@ -444,7 +444,7 @@ def store_check_failures(spark: SparkSession, path: str, location: str | None =
 def publish_if_clean(spark: SparkSession, path: str, target_root: str | None = None) -> DataFrame:
     from starmart.plans.publish import publish_if_clean as gate
     root = target_root or home_path(spark, "published", path)
-    return gate(_mart(spark, path).materialize(), root, run_log=f"{root}/check_results")
+    return gate(_mart(spark, path).materialize(STATE), root, run_log=f"{root}/check_results")
 
 
 def daily_mart_run(spark: SparkSession, path: str, run_root: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 import tempfile
 
 from starmart.operators.metrics import metric_query
-from starmart.plans import marts
+from starmart.plans import from_landing as fl, marts
 from starmart.plans.history import customer_snapshot
 from starmart.plans.mart import SalesMart
 from starmart.sources.tables import SCHEMAS
@@ -61,3 +61,12 @@ def test_line_keys_are_hashed_after_every_shuffle(spark, capsys):
         empty("raw_order_header"), empty("raw_order_line"), menu, history, broadcast_menu=True), capsys)
     top, below = plan.split("Exchange hashpartitioning", 1)
     assert "order_line_key" in top and "order_line_key" not in below
+
+
+def test_counts_do_not_store_the_facts(spark, small_dir, monkeypatch):
+    stored, materialize = [], SalesMart.materialize
+    monkeypatch.setattr(SalesMart, "materialize", lambda mart, names=("fct_orders",), **kw: (
+        stored.extend(names), materialize(mart, names, **kw))[1])
+    fl.layer_row_counts(spark, small_dir)
+    fl.publish_if_clean(spark, small_dir, tempfile.mkdtemp(prefix="published-", dir="/tmp"))
+    assert stored and not {"fct_orders", "fct_order_lines"} & set(stored)
