@@ -83,6 +83,15 @@ def test_checks_find_injected_faults(spark, small_dir):
         ("n.not_negative", 1, "error"), ("k.not_null", 1, "warn"), ("k.unique", 2, "error")]
 
 
+def test_equal_checks_are_counted_once(spark):
+    ids = spark.createDataFrame([(1,), (1,), (2,)], "id long")
+    checks = [q.Check.unique("source.id", ids, "id"), q.Check.rows("id.small", ids, "id > 1"),
+              q.Check.unique("staged.id", ids, "id", severity="warn")]
+    assert q._counted_as(checks) == [0, 1, 0]
+    assert [(r.check_name, r.failures, r.status) for r in q.run_checks(checks).collect()] == [
+        ("source.id", 2, "error"), ("id.small", 1, "error"), ("staged.id", 2, "warn")]
+
+
 def test_truck_report_arrival_and_version_history(spark, small_dir):
     m = SalesMart.from_path(spark, small_dir)
     agg = m.agg_daily_truck_performance
