@@ -23,20 +23,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                              condition=None) -> DataFrame:
+                              condition=None, spread_by=None) -> DataFrame:
     """``left`` left-joined to ``right`` on ``left_key == right_key`` (and ``condition``).
 
     A null key matches nothing, but in a shuffled join every null-key row would
     hash to one partition; a large share of them (walk-up sales) makes that task
     the whole job.  Null-key rows therefore join on a hash of their own columns,
-    flagged so they never meet a right row.  It stays one keyed join over a single
+    flagged so they never meet a right row.  ``spread_by`` names columns that tell the rows
+    apart; without it the hash needs every column, also those nobody reads later.  It stays one keyed join over a single
     pass of ``left`` (no second branch recomputing its lineage), and adaptive
     execution still splits hot non-null keys or broadcasts a right side it has
     measured as small.
     """
     ktype = "bigint" if isinstance(left.schema[left_key].dataType, IntegralType) else "string"
     no_key = F.col(left_key).isNull()
-    spread = F.xxhash64(*[F.col(c) for c in left.columns])
+    spread = F.xxhash64(*[F.col(c) for c in spread_by or left.columns])
     lf = left.select("*", no_key.alias("_lj_lnull"),
                      F.when(no_key, spread.cast(ktype)).otherwise(F.col(left_key).cast(ktype))
                      .alias("_lj_lkey"))

@@ -294,14 +294,14 @@ def scd_versions(history: DataFrame, key: str, valid_from: str = "valid_from",
 
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, ts: str,
-                       valid_from: str, valid_to: str, columns) -> DataFrame:
+                       valid_from: str, valid_to: str, columns, spread_by=None) -> DataFrame:
     """Left-join each fact to the version of its key whose window holds ``ts``.
 
     The key equality stays in the join so Spark plans a keyed (sort-merge, or
     broadcast once adaptive execution has measured the versions) join with the
     window as a residual condition, never a nested loop.  Facts with a null key
     (walk-up sales can be a large share) cannot match; instead of all hashing to
-    one partition they join on a per-row hash of their own columns, flagged so
+    one partition they join on a per-row hash of ``spread_by`` (else of all columns), flagged so
     it never meets a version.  It is one join over one pass of the facts, and
     adaptive execution splits hot non-null keys.
     """
@@ -309,7 +309,7 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, ts: str,
     v = versions.select(F.col(key).alias("_pit_key"), F.col(valid_from).alias("_pit_from"),
                         F.col(valid_to).alias("_pit_to"), *cols)
     window = (F.col(ts) >= F.col("_pit_from")) & (F.col(ts) < F.col("_pit_to"))
-    return (left_join_spreading_nulls(facts, v, key, "_pit_key", window)
+    return (left_join_spreading_nulls(facts, v, key, "_pit_key", window, spread_by)
             .drop("_pit_key", "_pit_from", "_pit_to"))
 
 

@@ -66,15 +66,21 @@ def _landings(log: DataFrame, key: str, schedule: DailySchedule) -> DataFrame:
 
 
 def _with_last_merge(rows: DataFrame, runs: DataFrame, schedule: DailySchedule, lookback_days: int) -> DataFrame:
-    """Add ``_merge``: the last run up to ``_run`` whose watermark lets a row's ``effective_loaded_at`` pass."""
-    # One row holding every run's greatest load time, bounded by the schedule length.
-    table = runs.agg(F.collect_list(F.struct(F.col("_run").alias("run"),
-                                             F.col("_run_max").alias("top"))).alias("_runs"))
+    """Add ``_merge``: the last run up to ``_run`` whose watermark lets a row's ``effective_loaded_at`` pass.
+
+    What a run finds new landed after the cutoff before it.  So the first run whose greatest load
+    time reaches a moment is the first one due at that moment, or else the next that found anything.
+    """
+    later = Window.orderBy("_due").rowsBetween(1, Window.unboundedFollowing)
+    # One row per run.
+    table = (runs.sparkSession.range(schedule.count).select(F.col("id").cast("int").alias("_due"))
+             .join(runs.select(F.col("_run").alias("_found"), "_run_max"), F.col("_due") == F.col("_found"), "left")
+             .withColumn("_next_found", F.first("_found", ignorenulls=True).over(later)))
     reach = F.col("effective_loaded_at") + F.make_dt_interval(F.lit(lookback_days))
-    first_block = F.array_min(F.transform(F.filter("_runs", lambda r: r["top"] >= reach), lambda r: r["run"]))
-    return (rows.crossJoin(F.broadcast(table))
+    first_block = F.when(F.col("_run_max") >= reach, F.col("_due")).otherwise(F.col("_next_found"))
+    return (rows.join(F.broadcast(table), schedule.ceil_index(reach) == F.col("_due"), "left")
             .withColumn("_merge", F.least("_run", F.coalesce(first_block, F.lit(schedule.count - 1))))
-            .drop("_runs"))
+            .drop("_due", "_found", "_run_max", "_next_found"))
 
 
 def orders_after_daily_runs(landing: Landing, schedule: DailySchedule = DEFAULT_SCHEDULE,
@@ -159,7 +165,7 @@ def lines_after_daily_runs(landing: Landing, schedule: DailySchedule = DEFAULT_S
     attributed = left_join_spreading_nulls(
         cand, versions, "customer_id", "_cid",
         (F.col("opened_in_batch") <= F.col("_merge_cutoff"))
-        & (F.col("order_ts") >= F.col("_vf")) & (F.col("order_ts") < known_to))
+        & (F.col("order_ts") >= F.col("_vf")) & (F.col("order_ts") < known_to), spread_by=["order_line_id"])
     attributed = attributed.withColumn(
         "customer_has_changed_since",
         F.when(F.col("_cid").isNotNull(), known_to != ts_literal(END_OF_TIME)))

@@ -26,3 +26,10 @@ def test_matches_brute_force_with_null_keys(spark, key_type):
                 if k is not None and rk == k and v is not None and lo <= v < hi]
         want += [(fid, h) for h in hits] or [(fid, None)]
     assert got == sorted(want)
+
+
+def test_columns_nobody_reads_stay_out_of_the_join(spark, capsys):
+    left = spark.range(9).selectExpr("id", "nullif(id, 3) AS k", "repeat('x', 9) || id AS unread")
+    right = spark.range(5).withColumnRenamed("id", "rk")
+    left_join_spreading_nulls(left, right, "k", "rk", spread_by=["id"]).select("id", "rk").explain()
+    assert "unread" not in capsys.readouterr().out
