@@ -19,8 +19,8 @@ def latest_state(log: DataFrame, key: str, loaded_col: str = "_loaded_at",
                  cutoff=None) -> DataFrame:
     """Per ``key``, the row with the greatest ``loaded_col`` at or before ``cutoff``.
 
-    One shuffle on the key.  Spark plans ``row_number() == 1`` with a per-partition
-    group limit before the exchange, so repeated landings are thinned map-side.
+    One shuffle on the key and one sort after it.  Few keys land again, so it would not pay to
+    sort the log before the shuffle as well, which is how Spark plans a filter on a row number.
     """
     rows = log
     if cutoff is not None:
@@ -29,9 +29,9 @@ def latest_state(log: DataFrame, key: str, loaded_col: str = "_loaded_at",
     order = [F.col(loaded_col).desc()] + [F.col(c).asc_nulls_first() for c in others]
     w = Window.partitionBy(key).orderBy(*order)
     return (rows.filter(F.col(key).isNotNull())
-            .withColumn("_rank", F.row_number().over(w))
-            .filter(F.col("_rank") == 1)
-            .drop("_rank")
+            .withColumn("_newer", F.lag(F.lit(True)).over(w))
+            .filter(F.col("_newer").isNull())
+            .drop("_newer")
             .select(*log.columns))
 
 

@@ -106,26 +106,20 @@ def orders_after_daily_runs(landing: Landing, schedule: DailySchedule = DEFAULT_
 
 def _run_watermarks(landing: Landing, schedule: DailySchedule, with_lines: bool = True) -> DataFrame:
     """One row per run with a candidate order, one that has lines if so asked: its greatest effective load time."""
-    h = landing.raw_order_header.select(
-        "order_id", "_loaded_at", clean_upper("order_status").alias("_status"),
-        F.lit(True).alias("_is_header"))
-    ln = landing.raw_order_line.select(
-        "order_id", "_loaded_at", F.lit(None).cast("string").alias("_status"),
-        F.lit(False).alias("_is_header"))
-    landings = h.unionByName(ln).filter(F.col("order_id").isNotNull())
-    events = (landings.select("order_id", schedule.ceil_index(F.col("_loaded_at")).alias("_run"))
-              .filter(F.col("_run").isNotNull()).distinct())
-    seen = (events.join(landings, "order_id", "inner")
-            .filter(F.col("_loaded_at") <= schedule.cutoff(F.col("_run")))
-            .groupBy("order_id", "_run")
-            .agg(F.max("_loaded_at").alias("_newest"),
-                 F.max_by(F.col("_status"), F.when(F.col("_is_header"),
-                                                   F.struct("_loaded_at", "_status")))
-                 .alias("_header_status"),
-                 F.count_if(F.col("_is_header")).alias("_headers"),
-                 F.count_if(~F.col("_is_header")).alias("_lines")))
-    candidate = ((F.col("_headers") > 0) & (F.col("_lines") >= int(with_lines))
-                 & F.col("_header_status").isNotNull() & (F.col("_header_status") != "CANCELLED"))
+    landed = lambda log: (log.withColumn("_run", schedule.ceil_index(F.col("_loaded_at")))
+                          .filter(F.col("order_id").isNotNull() & F.col("_run").isNotNull()))
+    headers = landed(landing.raw_order_header).select(
+        "order_id", "_run", "_loaded_at", F.struct("_loaded_at", clean_upper("order_status").alias("status")).alias("_header"))
+    lines = landed(landing.raw_order_line).groupBy("order_id", "_run").agg(
+        F.max("_loaded_at").alias("_loaded_at"), F.lit(True).alias("_has_lines"))
+    # All that had landed for the order by each run at which something did.
+    w = Window.partitionBy("order_id").orderBy("_run")
+    seen = headers.unionByName(lines, allowMissingColumns=True).select(
+        "_run", F.max("_loaded_at").over(w).alias("_newest"), F.max("_header").over(w)["status"].alias("_status"),
+        F.max("_has_lines").over(w).alias("_has_lines"))
+    candidate = F.col("_status") != "CANCELLED"
+    if with_lines:
+        candidate &= F.col("_has_lines")
     return seen.filter(candidate).groupBy("_run").agg(F.max("_newest").alias("_run_max"))
 
 

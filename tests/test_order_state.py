@@ -119,3 +119,8 @@ def test_truck_extracts_are_logged_once(spark, folder):
     assert sum(r.new_keys + r.changed_keys for r in log) == fl.snapshot_truck_history(spark, folder).count()
     # A third and fourth run over the same extracts add nothing.
     assert sorted(fl.snapshot_truck_run_log(spark, folder, root=root).collect()) == sorted(log)
+
+
+def test_a_log_is_sorted_once(spark, small_dir, capsys):
+    fl.order_line_state_as_of(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
