@@ -55,9 +55,10 @@ LINES_INCREMENTAL_COLUMNS = [
 def _landings(log: DataFrame, key: str, schedule: DailySchedule) -> DataFrame:
     """Distinct landings of ``key`` with the first and last run at which each is the newest."""
     others = [c for c in log.columns if c not in (key, "_loaded_at")]
-    tie = Window.partitionBy(key, "_loaded_at").orderBy(*[F.col(c).asc_nulls_first() for c in others])
-    v = (log.filter(F.col(key).isNotNull())
-         .withColumn("_r", F.row_number().over(tie)).filter("_r = 1").drop("_r"))
+    # Both windows go by the key alone, so the log is shuffled and sorted once.
+    w = Window.partitionBy(key).orderBy("_loaded_at", *[F.col(c).asc_nulls_first() for c in others])
+    v = (log.filter(F.col(key).isNotNull()).withColumn("_before", F.lag("_loaded_at").over(w))
+         .filter("_before IS NULL OR _before < _loaded_at").drop("_before"))
     nxt = F.lead("_loaded_at").over(Window.partitionBy(key).orderBy("_loaded_at"))
     return (v.withColumn("_first_run", schedule.ceil_index(F.col("_loaded_at")))
             .withColumn("_last_run", F.when(nxt.isNull(), F.lit(schedule.count - 1))
