@@ -306,7 +306,7 @@ def fct_order_lines(headers: DataFrame, lines: DataFrame, menu: DataFrame,
         F.col("version_number").alias("customer_version_at_order"),
         (~F.col("is_current")).alias("customer_has_changed_since"))
     orders = point_in_time_join(_orders_with_channel(headers, channels), versions, "customer_id", "order_ts",
-                                "valid_from", "valid_to", LINE_ATTRIBUTION_COLUMNS)
+                                "valid_from", "valid_to", LINE_ATTRIBUTION_COLUMNS, spread_by=["_order_id"])
     return _lines_of_orders(orders, lines, menu, broadcast_menu, LINE_ATTRIBUTION_COLUMNS)
 
 

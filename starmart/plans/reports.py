@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions import clean_upper, date_boundaries, ts_literal
 from starmart.functions.dates import END_OF_TIME
-from starmart.operators.joins import left_join_spreading_nulls
 from starmart.operators.scd import point_in_time_join
 from starmart.operators.state import landing_spans, latest_batch
 from starmart.plans.staging import line_gross_revenue
@@ -357,14 +356,24 @@ def franchisee_monthly_settlement(orders: DataFrame, truck_history: DataFrame) -
 
 
 def unattributed_sales_by_reason(lines: DataFrame, customer_history: DataFrame) -> DataFrame:
-    """Lines without a customer city at the sale, by the first cause that applies."""
+    """Lines without a customer city at the sale, by the first cause that applies.
+
+    Customer and time belong to the order, so lines are summed per order, which needs no
+    shuffle after they met their order, then per customer, and only those sums meet the history.
+    """
     known = customer_history.select(F.col("customer_id").alias("_known")).distinct()
     reason = (F.when(F.col("customer_id").isNull(), "walk-up").when(F.col("_known").isNull(), "unknown customer")
-              .when(F.col("order_ts").isNull(), "no order time")
-              .when(F.col("customer_history_key").isNull(), "customer deleted").otherwise("no city"))
-    return (left_join_spreading_nulls(lines.filter(F.col("customer_city_at_order").isNull()), known, "customer_id", "_known")
+              .when(F.col("_no_time"), "no order time")
+              .when(F.col("_no_version"), "customer deleted").otherwise("no city"))
+    per_order = (lines.filter(F.col("customer_city_at_order").isNull())
+                 .groupBy("order_id", "customer_id", "order_ts", F.isnull("customer_history_key").alias("_no_version"))
+                 .agg(F.count("*").alias("_lines"), F.sum("line_gross_revenue").alias("_revenue")))
+    per_customer = per_order.groupBy("customer_id", F.isnull("order_ts").alias("_no_time"), "_no_version").agg(
+        F.sum("_lines").alias("_lines"), F.count("order_id").alias("_orders"), F.sum("_revenue").alias("_revenue"),
+        F.min("order_ts").alias("_first"), F.max("order_ts").alias("_last"))
+    return (per_customer.join(known, F.col("customer_id") == F.col("_known"), "left")
             .groupBy(reason.alias("reason")).agg(
-                F.count("*").alias("line_count"), F.count_distinct("order_id").alias("order_count"),
+                F.sum("_lines").alias("line_count"), F.sum("_orders").alias("order_count"),
                 F.count_distinct("customer_id").alias("customer_count"),
-                _m38(F.coalesce(F.sum("line_gross_revenue"), _zero())).alias("revenue"),
-                F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")))
+                _m38(F.coalesce(F.sum("_revenue"), _zero())).alias("revenue"),
+                F.to_date(F.min("_first")).alias("first_order_date"), F.to_date(F.max("_last")).alias("last_order_date")))
