@@ -468,4 +468,4 @@ def daily_run_publish_report(spark: SparkSession, path: str, area: str = "clean"
 
 
 def order_line_detail(spark: SparkSession, path: str, order_ids=None) -> DataFrame:
-    return reports.order_line_detail(_mart(spark, path).fct_order_lines, order_ids)
+    return reports.order_line_detail(_mart(spark, path).sold_lines, order_ids)

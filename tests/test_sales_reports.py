@@ -87,3 +87,9 @@ def test_erased_customers_keep_their_windows_only(spark, small_dir):
         for c in set(SCHEMAS["raw_customer"].fieldNames()) & set(got.asDict()):
             hidden = got.is_erased and c in ("first_name", "last_name", "email", "phone", "postal_code")
             assert got[c] == (None if hidden else r[c])
+
+
+def test_order_lines_are_listed_without_customers(spark, small_dir):
+    listed = fl.order_line_detail(spark, small_dir)
+    assert not any("raw_customer" in file for file in listed.inputFiles())
+    assert listed.count() == fl.fct_order_lines_build(spark, small_dir).count()
